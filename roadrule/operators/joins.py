@@ -1,0 +1,32 @@
+"""Joins against small lookup sides, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped to every task.  Beyond it the
+# join shuffles both sides and adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with a lookup side that is usually small.
+
+    The lookup side is broadcast when a count proves it small, which keeps the
+    big side from being shuffled at all; otherwise a shuffle join runs.
+    """
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
