@@ -41,26 +41,31 @@ def score_journeys(
     Output keeps ``keep`` (default the line keys), the split field array, the
     field count, ``score``, ``rules_failed``, ``destination`` and
     ``journey_date``; with ``with_failures`` also the array of failed rules.
+
+    The plan is staged: split once, resolve the addressed fields once, one
+    Boolean per rule, then the score and messages from those Booleans.  Each
+    stage reads the previous one's columns, so no expression is copied into
+    another.
     """
     keep = J.KEYS if keep is None else keep
+    carry = [*keep, J.PARTS, "n_fields"]
     split = J.split_lines(lines, keep=keep)
+    fields = split.select(*carry, J.malformed().alias("_malformed"), *R.field_columns(rules))
     oks = R.rule_results(rules, as_of)
-    bad_shape = J.malformed()
-    score = R.score_expr(rules, oks, bad_shape)
+    checked = fields.select(*carry, "_malformed", *[ok.alias(f"_ok{i}") for i, ok in enumerate(oks)])
+    ok_cols = [F.col(f"_ok{i}") for i in range(len(rules))]
+    bad_shape = F.col("_malformed")
+    score = R.score_expr(rules, ok_cols, bad_shape)
     cols = [
-        *[F.col(c) for c in keep],
-        F.col(J.PARTS),
-        F.col("n_fields"),
+        *[F.col(c) for c in carry],
         score.alias("score"),
-        R.messages_expr(rules, oks, bad_shape).alias("rules_failed"),
+        R.messages_expr(rules, ok_cols, bad_shape).alias("rules_failed"),
         J.journey_date().alias("journey_date"),
+        F.when(score == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("destination"),
     ]
     if with_failures:
-        cols.append(R.failed_rules_array(rules, oks).alias("failures"))
-    scored = split.select(*cols).withColumn(
-        "destination", F.when(F.col("score") == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    )
-    return barrier(scored)
+        cols.append(R.failed_rules_array(rules, ok_cols).alias("failures"))
+    return barrier(checked.select(*cols))
 
 
 def routing(scored: DataFrame) -> DataFrame:

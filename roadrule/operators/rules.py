@@ -156,14 +156,32 @@ def rule_pass(rule: Rule, value: Column, as_of: Column) -> Column:
     return F.lit(False)
 
 
+FIELD_PREFIX = "_f_"
+
+
+def fields_used(rules: list[Rule]) -> list[str]:
+    """Journey columns that the rules address, in first-use order."""
+    out: list[str] = []
+    for r in rules:
+        name = J.RULE_NAMES.get(r.field_one)
+        if name is not None and name not in out:
+            out.append(name)
+    return out
+
+
+def field_columns(rules: list[Rule]) -> list[Column]:
+    """The addressed journey fields of a split frame, as ``_f_<name>`` columns."""
+    return [J.field(n).alias(FIELD_PREFIX + n) for n in fields_used(rules)]
+
+
 def journey_value(rule: Rule) -> Column:
-    """The named journey field a rule tests ('' for an unknown name)."""
+    """The field a rule tests, from ``field_columns`` ('' for an unknown name)."""
     name = J.RULE_NAMES.get(rule.field_one)
-    return J.field(name) if name is not None else F.lit("")
+    return F.col(FIELD_PREFIX + name) if name is not None else F.lit("")
 
 
 def rule_results(rules: list[Rule], as_of: Column) -> list[Column]:
-    """Pass condition of every rule over a split journey frame, in rule order."""
+    """Pass condition of every rule over a frame holding ``field_columns``, in rule order."""
     return [rule_pass(r, journey_value(r), as_of) for r in rules]
 
 

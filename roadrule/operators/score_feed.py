@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadrule.functions import checks as C
 from roadrule.functions import values as V
 from roadrule.operators.joins import join_small
+from roadrule.operators.routing import barrier
 
 LOAD = ["file_id", "loaded_at"]
 KEYS = ["file_id", "line_no", "loaded_at"]
@@ -85,60 +86,66 @@ def score_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return recs if keep_line else recs.drop("line")
 
 
-def _suite(as_of: Column) -> list[tuple[Column, Column, str]]:
-    """(pass, message condition, message) of every check, in message order."""
+def _suite(as_of: Column) -> list[tuple[Column, Column | None, str]]:
+    """(pass, extra message condition, message) of every check, in message order.
+
+    A failed check adds its message when its extra condition (if any) holds.
+    """
     c = F.col
     score_given = c("score") != ""
-    out: list[tuple[Column, Column, str]] = []
-
-    imei_ok = C.imei("imei", trimmed=False)
-    out.append((imei_ok, ~imei_ok, "invalid IMEI"))
+    out: list[tuple[Column, Column | None, str]] = []
 
     def guarded(ok: Column) -> Column:
         return F.when(score_given, ok).otherwise(F.lit(True))
 
-    score_ok = guarded(C.required_range("score", 10, 100))
-    score_msg = ~score_ok & (~V.is_int_text(c("score")) | V.int_below(c("score"), 9))
-    out.append((score_ok, score_msg, "SCORE might not be valid"))
-
-    def plain(ok: Column, message: str) -> None:
-        g = guarded(ok)
-        out.append((g, ~g, message))
-
-    plain(C.recent_date("start_date", as_of), "invalid START_DATE")
-    plain(C.required_range("score_period", 2, 14), "invalid SCORE_PERIOD")
-    plain(C.required_range("valid_weeks", 2, 12), "invalid number of VALID_WEEKS")
-    plain(C.required_range("invalid_weeks", 0, 2), "invalid number of INVALID_WEEKS")
+    out.append((C.imei("imei", trimmed=False), None, "invalid IMEI"))
+    out.append(
+        (
+            guarded(C.required_range("score", 10, 100)),
+            ~V.is_int_text(c("score")) | V.int_below(c("score"), 9),
+            "SCORE might not be valid",
+        )
+    )
+    out.append((guarded(C.recent_date("start_date", as_of)), None, "invalid START_DATE"))
+    out.append((guarded(C.required_range("score_period", 2, 14)), None, "invalid SCORE_PERIOD"))
+    out.append((guarded(C.required_range("valid_weeks", 2, 12)), None, "invalid number of VALID_WEEKS"))
+    out.append((guarded(C.required_range("invalid_weeks", 0, 2)), None, "invalid number of INVALID_WEEKS"))
     for name in ["brake_score", "acc_score", "corner_score", "corner_score"]:
-        plain(C.required_range(name, 0, 100), f"{name.upper()} invalid")
+        out.append((guarded(C.required_range(name, 0, 100)), None, f"{name.upper()} invalid"))
     for name in ["junction_score", "parking_score", "weekend_score", "night_score", "location_score", "time_score"]:
-        plain(C.optional_range(name, 0, 100), f"{name.upper()} invalid")
-
+        out.append((guarded(C.optional_range(name, 0, 100)), None, f"{name.upper()} invalid"))
     last = c("last_valid_score")
-    last_ok = F.when(last != "", C.required_range(last, 0, 100)).otherwise(F.lit(True))
-    last_msg = ~last_ok & (~V.is_int_text(last) | V.int_below(last, 0))
-    out.append((last_ok, last_msg, "LAST_VALID_SCORE might not be valid"))
-
-    shape_ok = c("n_fields") >= WIDTH
-    out.append((shape_ok, ~shape_ok, MALFORMED_MESSAGE))
+    out.append(
+        (
+            F.when(last != "", C.required_range(last, 0, 100)).otherwise(F.lit(True)),
+            ~V.is_int_text(last) | V.int_below(last, 0),
+            "LAST_VALID_SCORE might not be valid",
+        )
+    )
+    out.append((c("n_fields") >= WIDTH, None, MALFORMED_MESSAGE))
     return out
 
 
-def validation_columns(as_of: Column) -> tuple[Column, Column]:
-    """(is_valid, rules_failed) of the score-feed suite over named record columns."""
+def validate_records(records: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Adds ``is_valid`` and ``rules_failed``; ``as_of`` defaults to each row's ``loaded_at``.
+
+    One Boolean column per check, then validity and messages from those
+    columns; the result passes a filter barrier so later filters on validity
+    do not copy the checks.
+    """
+    as_of = F.col("loaded_at") if as_of is None else as_of
     suite = _suite(as_of)
+    base_cols = records.columns
+    checked = records.select(*base_cols, *[ok.alias(f"_ok{i}") for i, (ok, _, _) in enumerate(suite)])
     is_valid = F.lit(True)
-    for ok, _, _ in suite:
+    parts = []
+    for i, (_, extra, msg) in enumerate(suite):
+        ok = F.col(f"_ok{i}")
         is_valid = is_valid & ok
-    messages = F.concat_ws("", *[F.when(cond, F.lit(msg + "; ")) for _, cond, msg in suite])
-    return is_valid, messages
-
-
-def validate_records(records: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Adds ``is_valid`` and ``rules_failed``; ``as_of`` defaults to each row's ``loaded_at``."""
-    as_of = F.col("loaded_at") if as_of is None else as_of
-    is_valid, messages = validation_columns(as_of)
-    return records.withColumn("is_valid", is_valid).withColumn("rules_failed", messages)
+        cond = ~ok if extra is None else (~ok & extra)
+        parts.append(F.when(cond, F.lit(msg + "; ")))
+    out = checked.select(*base_cols, is_valid.alias("is_valid"), F.concat_ws("", *parts).alias("rules_failed"))
+    return barrier(out)
 
 
 def audit_loads(lines: DataFrame, as_of: Column | None = None) -> DataFrame:
