@@ -68,6 +68,41 @@ def score_journeys(
     return barrier(checked.select(*cols))
 
 
+def compare_rule_sets(
+    lines: DataFrame,
+    before: list[R.Rule],
+    after: list[R.Rule],
+    as_of: Column,
+) -> DataFrame:
+    """Score every line under two rule sets in one pass over one split.
+
+    Output: the line keys, the field array, ``journey_date`` and, per side,
+    ``score_<side>``, ``rules_failed_<side>`` and ``destination_<side>``.
+    """
+    carry = [*J.KEYS, J.PARTS, "n_fields"]
+    split = J.split_lines(lines, keep=J.KEYS)
+    used = R.fields_used(before + after)
+    fields = split.select(
+        *carry, J.malformed().alias("_malformed"), *[J.field(n).alias(R.FIELD_PREFIX + n) for n in used]
+    )
+    sides = {"before": before, "after": after}
+    checks = []
+    for side, rules in sides.items():
+        checks += [ok.alias(f"_{side}{i}") for i, ok in enumerate(R.rule_results(rules, as_of))]
+    checked = fields.select(*carry, "_malformed", *checks)
+    cols = [*[F.col(c) for c in carry], J.journey_date().alias("journey_date")]
+    bad_shape = F.col("_malformed")
+    for side, rules in sides.items():
+        oks = [F.col(f"_{side}{i}") for i in range(len(rules))]
+        score = R.score_expr(rules, oks, bad_shape)
+        cols += [
+            score.alias(f"score_{side}"),
+            R.messages_expr(rules, oks, bad_shape).alias(f"rules_failed_{side}"),
+            F.when(score == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias(f"destination_{side}"),
+        ]
+    return barrier(checked.select(*cols))
+
+
 def routing(scored: DataFrame) -> DataFrame:
     """Per-line routing record."""
     return scored.select(*ROUTING_COLUMNS)
