@@ -8,11 +8,15 @@ tables (and the routing log) see the same verdicts from one scan.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadrule.functions import values as V
 from roadrule.operators import journey as J
+from roadrule.operators.joins import join_small
 from roadrule.operators import routing as RT
 from roadrule.operators import rules as R
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
@@ -167,3 +171,91 @@ def failure_counts_of(scored: DataFrame, rules: list[R.Rule]) -> DataFrame:
         "severity",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["failed_rows", "failed_in_clean", "failed_in_quarantine"]],
     )
+
+
+# ---------------------------------------------------------------------------
+# Ingest variants
+# ---------------------------------------------------------------------------
+
+
+def first_loads(lines: DataFrame) -> DataFrame:
+    """Rows of each file's earliest load, exact repeats once.
+
+    The earliest load per file is a small per-file table joined back; the
+    repeats are removed by an aggregation on the row key, which combines
+    map-side, so many copies of one row never meet in one task.
+    """
+    first = lines.groupBy("file_id").agg(F.min("loaded_at").alias("loaded_at"))
+    kept = join_small(lines, first, ["file_id", "loaded_at"], "left_semi")
+    return kept.dropDuplicates(J.KEYS)
+
+
+def ingest_journeys_first_load(spark: SparkSession, base: str) -> DataFrame:
+    """Idempotent ingest of each file's first load, exact repeats once.
+
+    Both tables are written with dynamic partition overwrite from a full
+    recomputation, so rerunning on the same or a grown feed rewrites the same
+    rows instead of appending them again.
+    """
+    out = work_dir(spark, "first_load")
+    lines = first_loads(journey_lines(spark, base))
+    return ingest(
+        lines, stored_rules(spark, base), f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF,
+        routing_target=f"{out}/routing", mode="overwrite",
+    )
+
+
+def enabled_journey_rules(rules: DataFrame) -> DataFrame:
+    """Enabled rules of the journey data set, each distinct rule once."""
+    r = R.fill_rule_defaults(rules)
+    enabled = F.lower(V.jtrim("enable")) != "false"
+    journey = F.lower(V.jtrim("data_set")).isin("journey", "")
+    return r.where(enabled & journey).select("rule_order", *R.SLOTS).distinct()
+
+
+def ingest_journeys_enabled_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Journey ingest with only the enabled rules of the journey data set."""
+    out = work_dir(spark, "enabled_rules")
+    store = T.read_rule_store(spark, T.table_path(base, "rule_store"))
+    rules = R.collect_rules(enabled_journey_rules(store))
+    return ingest(
+        journey_lines(spark, base), rules, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF,
+        routing_target=f"{out}/routing",
+    )
+
+
+def date_texts(first: str, last: str) -> list[str]:
+    """Every 'yyyy-MM-dd' text from ``first`` to ``last`` inclusive."""
+    start, end = _dt.date.fromisoformat(first), _dt.date.fromisoformat(last)
+    return [(start + _dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
+
+
+def reingest(
+    lines: DataFrame, rules: list[R.Rule], first: str, last: str, clean_target: str, quarantine_target: str,
+    as_of: str, routing_target: str | None = None,
+) -> DataFrame:
+    """Recompute the clean and quarantine partitions of a journey-date range.
+
+    Only rows whose raw journey date is exactly one of the range's texts are
+    scored and written; dynamic partition overwrite replaces just those
+    partitions, so every other partition keeps its content and a second run
+    leaves the same tables.
+    """
+    days = date_texts(first, last)
+    in_range = lines.where(J.line_raw(J.JOURNEY_DATE_POS).isin(*days))
+    return ingest(in_range, rules, clean_target, quarantine_target, as_of, routing_target, mode="overwrite")
+
+
+REINGEST_FIRST, REINGEST_LAST = "2024-02-01", "2024-02-29"
+
+
+def reingest_date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild February 2024 in both tables after a full ingest."""
+    out = work_dir(spark, "reingest")
+    lines = journey_lines(spark, base)
+    rules = stored_rules(spark, base)
+    ingest(lines, rules, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF)
+    return reingest(
+        lines, rules, REINGEST_FIRST, REINGEST_LAST, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF,
+        routing_target=f"{out}/routing",
+    )
