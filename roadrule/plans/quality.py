@@ -19,17 +19,22 @@ from roadrule.operators.joins import join_small
 from roadrule.plans.ingest import scored_feed, stored_rules
 from roadrule.sources import tables as T
 
-_QUARANTINED = F.col("destination") == RT.QUARANTINE
-_CLEAN = F.col("destination") == RT.CLEAN
+
+def _quarantined():
+    return F.col("destination") == RT.QUARANTINE
+
+
+def _clean_row():
+    return F.col("destination") == RT.CLEAN
 
 
 def quality_by_journey_date(spark: SparkSession, base: str) -> DataFrame:
     """Rows, clean, quarantined and clean-with-warning rows per raw journey date."""
     return scored_feed(spark, base).groupBy("journey_date").agg(
         F.count("*").alias("rows"),
-        F.count_if(_CLEAN).alias("clean_rows"),
-        F.count_if(_QUARANTINED).alias("quarantined_rows"),
-        F.count_if(_CLEAN & (F.col("rules_failed") != "")).alias("clean_with_warnings"),
+        F.count_if(_clean_row()).alias("clean_rows"),
+        F.count_if(_quarantined()).alias("quarantined_rows"),
+        F.count_if(_clean_row() & (F.col("rules_failed") != "")).alias("clean_with_warnings"),
     )
 
 
@@ -37,8 +42,8 @@ def quality_by_file(spark: SparkSession, base: str) -> DataFrame:
     """Rows, clean and quarantined counts and quarantine rate per file."""
     agg = scored_feed(spark, base).groupBy("file_id").agg(
         F.count("*").alias("rows"),
-        F.count_if(_CLEAN).alias("clean_rows"),
-        F.count_if(_QUARANTINED).alias("quarantined_rows"),
+        F.count_if(_clean_row()).alias("clean_rows"),
+        F.count_if(_quarantined()).alias("quarantined_rows"),
     )
     return agg.withColumn("quarantine_rate", F.col("quarantined_rows") / F.col("rows"))
 
@@ -48,7 +53,7 @@ def quality_by_provider(spark: SparkSession, base: str) -> DataFrame:
     scored = scored_feed(spark, base)
     per_file = scored.groupBy("file_id").agg(
         F.count("*").alias("rows"),
-        F.count_if(_QUARANTINED).alias("quarantined_rows"),
+        F.count_if(_quarantined()).alias("quarantined_rows"),
         F.count_if(J.alternate_layout()).alias("alternate_layout_rows"),
     )
     manifest = T.read_feed_files(spark, T.table_path(base, "feed_files")).select("file_id", "provider")
@@ -76,7 +81,7 @@ TOP_DEVICES = 20
 def top_failing_devices(spark: SparkSession, base: str) -> DataFrame:
     """The 20 devices with the most quarantined lines (ties by device id)."""
     per_device = scored_feed(spark, base).groupBy(J.raw_text(19).alias("device_id")).agg(
-        F.count_if(_QUARANTINED).alias("quarantined_rows"), F.count("*").alias("rows")
+        F.count_if(_quarantined()).alias("quarantined_rows"), F.count("*").alias("rows")
     )
     top = per_device.orderBy(F.desc("quarantined_rows"), F.asc("device_id")).limit(TOP_DEVICES)
     w = Window.orderBy(F.desc("quarantined_rows"), F.asc("device_id"))
@@ -86,7 +91,7 @@ def top_failing_devices(spark: SparkSession, base: str) -> DataFrame:
 def quality_by_device_day(spark: SparkSession, base: str) -> DataFrame:
     """Rows and quarantined rows per raw device id and journey date."""
     return scored_feed(spark, base).groupBy(J.raw_text(19).alias("device_id"), "journey_date").agg(
-        F.count("*").alias("rows"), F.count_if(_QUARANTINED).alias("quarantined_rows")
+        F.count("*").alias("rows"), F.count_if(_quarantined()).alias("quarantined_rows")
     )
 
 
