@@ -69,11 +69,16 @@ def start_format(c: Column | str) -> Column:
     return F.coalesce(V.jtrim(_t(c)).rlike(r"\A[0-9]+(-[0-9]+){5}"), F.lit(False))
 
 
+def seconds_in_window(seconds: Column, as_of: Column) -> Column:
+    """Naive seconds strictly after 2013-01-01 and strictly before ``as_of``."""
+    floor = V.naive_seconds(F.lit(TIMESTAMP_FLOOR).cast("timestamp_ntz"))
+    cut = V.naive_seconds(as_of.cast("timestamp_ntz"))
+    return F.coalesce((seconds > floor) & (seconds < cut), F.lit(False))
+
+
 def timestamp_range(c: Column | str, as_of: Column) -> Column:
     """Lenient point timestamp strictly after 2013-01-01 and strictly before ``as_of``."""
-    ts = V.lenient_timestamp(_t(c))
-    floor = F.lit(TIMESTAMP_FLOOR).cast("timestamp_ntz")
-    return F.coalesce((ts > floor) & (ts < as_of.cast("timestamp_ntz")), F.lit(False))
+    return seconds_in_window(V.lenient_seconds(_t(c)), as_of)
 
 
 def vin(c: Column | str) -> Column:

@@ -116,28 +116,31 @@ def _col_cmp(cmp: Column, op: str) -> Column:
     return apply_op(cmp, op, F.lit(0))
 
 
-def int_compare(c: Column | str, op: str, bound: int, unreadable: int | None) -> Column:
-    """Compare an integer text with a driver-side integer, exactly, at any length.
+def int_value(c: Column | str) -> Column:
+    """DECIMAL(38,0) of an integer text, NULL when unreadable or longer than 38 digits."""
+    x = col_of(c)
+    return F.when(is_int_text(x), x.try_cast(f"decimal({_DEC_DIGITS},0)"))
 
-    ``unreadable`` is the stand-in value for text that is not an integer; with
-    ``None`` such text fails.  The result is never NULL.
+
+def compare_parsed(valid: Column, value: Column, raw: Column, op: str, bound: int, unreadable: int | None) -> Column:
+    """``value <op> bound`` for a parsed integer text; see ``int_compare``.
+
+    ``valid`` says the text is an integer and ``value`` is its DECIMAL(38,0)
+    (NULL past 38 digits, where only the sign of ``raw`` decides).
     """
-    x = col_of(c)
-    valid = is_int_text(x)
     if unreadable is None:
         fallback = F.lit(False)
     else:
         fallback = F.lit(_OPS[op](_py_cmp(unreadable, bound)))
-    mag = _magnitude(x)
-    neg = x.startswith("-") & (mag != "0")
-    bound_mag = str(abs(bound))
     if abs(bound) < 10**_DEC_DIGITS:
-        # Common case: both sides fit DECIMAL(38,0); longer values lie beyond the bound.
-        fits = F.length(mag) <= _DEC_DIGITS
-        exact = apply_op(x.try_cast(f"decimal({_DEC_DIGITS},0)"), op, F.lit(Decimal(bound)))
-        beyond = _col_cmp(F.when(neg, F.lit(-1)).otherwise(F.lit(1)), op)
-        return F.when(~valid, fallback).when(fits, exact).otherwise(beyond)
+        # An integer past 38 digits lies beyond any bound below 10^38 in magnitude.
+        beyond = F.when(raw.startswith("-"), F.lit(_OPS[op](-1))).otherwise(F.lit(_OPS[op](1)))
+        exact = apply_op(value, op, F.lit(Decimal(bound)))
+        return F.when(~valid, fallback).when(value.isNull(), beyond).otherwise(exact)
     # Bound longer than 38 digits: compare sign, then length, then digits.
+    mag = _magnitude(raw)
+    neg = raw.startswith("-") & (mag != "0")
+    bound_mag = str(abs(bound))
     bneg = bound < 0
     mag_cmp = (
         F.when(F.length(mag) != len(bound_mag), F.signum(F.length(mag) - len(bound_mag)))
@@ -154,6 +157,16 @@ def int_compare(c: Column | str, op: str, bound: int, unreadable: int | None) ->
     return F.when(~valid, fallback).otherwise(_col_cmp(cmp, op))
 
 
+def int_compare(c: Column | str, op: str, bound: int, unreadable: int | None) -> Column:
+    """Compare an integer text with a driver-side integer, exactly, at any length.
+
+    ``unreadable`` is the stand-in value for text that is not an integer; with
+    ``None`` such text fails.  The result is never NULL.
+    """
+    x = col_of(c)
+    return compare_parsed(is_int_text(x), int_value(x), x, op, bound, unreadable)
+
+
 def int_between(c: Column | str, lo: int, hi: int, unreadable: int | None) -> Column:
     """lo <= value <= hi on integer text, exactly; see ``int_compare``."""
     return int_compare(c, ">=", lo, unreadable) & int_compare(c, "<=", hi, unreadable)
@@ -200,25 +213,55 @@ def double_between(c: Column | str, lo: float, hi: float, unreadable: float) ->
 # Dates and times
 # --------------------------------------------------------------------------
 
-_LENIENT_TS = r"\A([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)\.([0-9]+)"
+_LENIENT_TS = r"\A[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+\.[0-9]+"
+
+
+# Days in a 400-year Gregorian cycle; the calendar repeats with this period.
+_CYCLE_DAYS = 146097
+
+
+def naive_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a zone-less timestamp (whole seconds)."""
+    days = F.unix_date(ts.cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def lenient_parts(c: Column | str) -> Column:
+    """The seven numbers of lenient 'Y-M-D h:m:s.F' text as strings; empty when unreadable."""
+    head = F.regexp_extract(jtrim(col_of(c)), _LENIENT_TS, 0)
+    return F.when(head != "", F.split(head, "[^0-9]", -1)).otherwise(F.array().cast("array<string>"))
 
 
-def lenient_timestamp(c: Column | str) -> Column:
-    """Zone-less instant of 'Y-M-D h:m:s.F' text read leniently.
+def seconds_from_parts(parts: Column) -> Column:
+    """Naive seconds since 1970 of ``lenient_parts``: Y-01-01 + (M-1) months + (D-1) days + h:m:F.
+
+    Parts beyond 32 bits give NULL.  Any year is exact: the year is moved
+    into 2000-2399 by whole 400-year cycles, which have a fixed day count.
+    """
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int").cast("long")
+
+    year = part(0) + F.floor((part(1) - 1) / 12)
+    month = F.pmod(part(1) - 1, F.lit(12)) + 1
+    cycles = F.floor(year / 400)
+    shifted = year - cycles * 400 + 2000
+    first = F.unix_date(F.make_date(shifted.cast("int"), month.cast("int"), F.lit(1))).cast("long")
+    days = first + (cycles - 5) * _CYCLE_DAYS + part(2) - 1
+    return days * 86400 + part(3) * 3600 + part(4) * 60 + part(6)
+
+
+def lenient_seconds(c: Column | str) -> Column:
+    """Instant of 'Y-M-D h:m:s.F' text read leniently, as naive seconds since 1970.
 
     The instant is Y-01-01 plus M-1 months, D-1 days, h hours, m minutes and F
     seconds: the group after the point replaces the seconds, and parts beyond
-    their range roll over.  Text may follow.  Unreadable or overflowing text
-    gives NULL.
+    their range roll over (February 30 is March 1 or 2).  Text may follow.
+    Unreadable text, or a part beyond 32 bits, gives NULL.  For many rows,
+    compute ``lenient_parts`` in one projection and ``seconds_from_parts`` in
+    the next, so the text is matched once.
     """
-    t = jtrim(col_of(c))
-    g = [F.regexp_extract(t, _LENIENT_TS, i).try_cast("int") for i in range(1, 8)]
-    matched = t.rlike(_LENIENT_TS)
-    base = F.try_make_timestamp_ntz(g[0], F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    shift = F.try_make_interval(
-        F.lit(0), g[1] - 1, F.lit(0), g[2] - 1, g[3], g[4], g[6].cast("decimal(18,6)")
-    )
-    return F.when(matched, F.try_add(base, shift))
+    return F.get(F.transform(F.array(lenient_parts(c)), seconds_from_parts), 0)
 
 
 _MDY = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"

@@ -1,0 +1,18 @@
+"""Keeping every core busy on CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all task slots when it has fewer partitions than slots.
+
+    A feed stored as a few large Parquet row groups scans as a few tasks; rule
+    evaluation is CPU-bound, so those rows are spread before scoring.  Large
+    inputs already scan as many partitions and pass through without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

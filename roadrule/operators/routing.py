@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadrule.functions import values as V
 from roadrule.operators import journey as J
 from roadrule.operators import rules as R
+from roadrule.operators.parallel import spread
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 ROUTING_COLUMNS = ["file_id", "line_no", "loaded_at", "destination", "score", "rules_failed", "journey_date"]
@@ -49,10 +50,12 @@ def score_journeys(
     """
     keep = J.KEYS if keep is None else keep
     carry = [*keep, J.PARTS, "n_fields"]
-    split = J.split_lines(lines, keep=keep)
+    split = J.split_lines(spread(lines), keep=keep)
     fields = split.select(*carry, J.malformed().alias("_malformed"), *R.field_columns(rules))
+    parsed = fields.select(*fields.columns, *R.parsed_columns(rules))
+    parsed = parsed.select(*parsed.columns, *R.derived_columns(rules))
     oks = R.rule_results(rules, as_of)
-    checked = fields.select(*carry, "_malformed", *[ok.alias(f"_ok{i}") for i, ok in enumerate(oks)])
+    checked = parsed.select(*carry, "_malformed", *[ok.alias(f"_ok{i}") for i, ok in enumerate(oks)])
     ok_cols = [F.col(f"_ok{i}") for i in range(len(rules))]
     bad_shape = F.col("_malformed")
     score = R.score_expr(rules, ok_cols, bad_shape)
@@ -80,16 +83,16 @@ def compare_rule_sets(
     ``score_<side>``, ``rules_failed_<side>`` and ``destination_<side>``.
     """
     carry = [*J.KEYS, J.PARTS, "n_fields"]
-    split = J.split_lines(lines, keep=J.KEYS)
-    used = R.fields_used(before + after)
-    fields = split.select(
-        *carry, J.malformed().alias("_malformed"), *[J.field(n).alias(R.FIELD_PREFIX + n) for n in used]
-    )
+    split = J.split_lines(spread(lines), keep=J.KEYS)
+    both = before + after
+    fields = split.select(*carry, J.malformed().alias("_malformed"), *R.field_columns(both))
+    parsed = fields.select(*fields.columns, *R.parsed_columns(both))
+    parsed = parsed.select(*parsed.columns, *R.derived_columns(both))
     sides = {"before": before, "after": after}
     checks = []
     for side, rules in sides.items():
         checks += [ok.alias(f"_{side}{i}") for i, ok in enumerate(R.rule_results(rules, as_of))]
-    checked = fields.select(*carry, "_malformed", *checks)
+    checked = parsed.select(*carry, "_malformed", *checks)
     cols = [*[F.col(c) for c in carry], J.journey_date().alias("journey_date")]
     bad_shape = F.col("_malformed")
     for side, rules in sides.items():

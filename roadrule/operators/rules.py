@@ -19,6 +19,7 @@ Semantics kept on purpose:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -157,6 +158,8 @@ def rule_pass(rule: Rule, value: Column, as_of: Column) -> Column:
 
 
 FIELD_PREFIX = "_f_"
+_TRIMMED = {"ISBLANK", "JOURNEYDATEFORMAT", "VALIDVIN", "VALIDIMEI"}
+_INTEGER = {"BETWEEN_INT", "COMPARATOR_NUM"}
 
 
 def fields_used(rules: list[Rule]) -> list[str]:
@@ -174,15 +177,108 @@ def field_columns(rules: list[Rule]) -> list[Column]:
     return [J.field(n).alias(FIELD_PREFIX + n) for n in fields_used(rules)]
 
 
-def journey_value(rule: Rule) -> Column:
-    """The field a rule tests, from ``field_columns`` ('' for an unknown name)."""
-    name = J.RULE_NAMES.get(rule.field_one)
-    return F.col(FIELD_PREFIX + name) if name is not None else F.lit("")
+def _needs(rules: list[Rule]) -> dict[str, set[str]]:
+    kinds: dict[str, set[str]] = {}
+    for r in rules:
+        name = J.RULE_NAMES.get(r.field_one)
+        if name is not None:
+            kinds.setdefault(name, set()).add(r.kind)
+    return kinds
+
+
+def parsed_columns(rules: list[Rule]) -> list[Column]:
+    """Each addressed field read once per grammar its rules need.
+
+    Over a frame holding ``field_columns``: trimmed text ``_t_``, integer
+    validity ``_iv_`` and value ``_i_``, decimal ``_d_`` and lenient instant
+    ``_ts_``.  Rules then compare these columns, so a field read by several
+    rules is parsed once per row.
+    """
+    out: list[Column] = []
+    for name, kinds in _needs(rules).items():
+        f = F.col(FIELD_PREFIX + name)
+        if kinds & _TRIMMED:
+            out.append(V.jtrim(f).alias("_t_" + name))
+        if kinds & _INTEGER:
+            out.append(V.is_int_text(f).alias("_iv_" + name))
+            out.append(V.int_value(f).alias("_i_" + name))
+        if "BETWEEN_FL" in kinds:
+            out.append(V.dbl(f).alias("_d_" + name))
+        if "TIMESTAMPFORMAT" in kinds:
+            out.append(V.lenient_parts(f).alias("_tsp_" + name))
+    return out
+
+
+def derived_columns(rules: list[Rule]) -> list[Column]:
+    """Values computed from ``parsed_columns``: lenient instants ``_ts_``."""
+    return [
+        V.seconds_from_parts(F.col("_tsp_" + name)).alias("_ts_" + name)
+        for name, kinds in _needs(rules).items()
+        if "TIMESTAMPFORMAT" in kinds
+    ]
+
+
+def parsed_names(rules: list[Rule]) -> list[str]:
+    """Names of ``field_columns`` and ``parsed_columns`` for ``rules``."""
+    names = [FIELD_PREFIX + n for n in fields_used(rules)]
+    for name, kinds in _needs(rules).items():
+        if kinds & _TRIMMED:
+            names.append("_t_" + name)
+        if kinds & _INTEGER:
+            names += ["_iv_" + name, "_i_" + name]
+        if "BETWEEN_FL" in kinds:
+            names.append("_d_" + name)
+        if "TIMESTAMPFORMAT" in kinds:
+            names.append("_tsp_" + name)
+    return names
+
+
+def _parsed_pass(rule: Rule, name: str, as_of: Column) -> Column:
+    """Pass condition of a rule over the parsed columns of its field."""
+    kind = rule.kind
+    f = F.col(FIELD_PREFIX + name)
+    if kind in _TRIMMED:
+        t = F.col("_t_" + name)
+        if kind == "ISBLANK":
+            return t != F.lit("")
+        pattern = {
+            "JOURNEYDATEFORMAT": r"\A[0-9]+(-[0-9]+){5}",
+            "VALIDVIN": r"\A[A-Z0-9]{17}\z",
+            "VALIDIMEI": r"\A[0-9]{15}\z",
+        }[kind]
+        return F.coalesce(t.rlike(pattern), F.lit(False))
+    if kind in _INTEGER:
+        valid, value = F.col("_iv_" + name), F.col("_i_" + name)
+        if kind == "BETWEEN_INT":
+            lo = _int_or(rule.value_one, C.RANGE_BOUND_STANDIN)
+            hi = _int_or(rule.value_two, C.RANGE_BOUND_STANDIN)
+            return V.compare_parsed(valid, value, f, ">=", lo, C.RANGE_VALUE_STANDIN) & V.compare_parsed(
+                valid, value, f, "<=", hi, C.RANGE_VALUE_STANDIN
+            )
+        op = rule.operator_one.strip(V.TRIM_CHARS).lower()
+        if op not in V.COMPARE_OPERATORS:
+            return F.lit(False)
+        target = _int_or(rule.value_one, C.COMPARE_TARGET_STANDIN)
+        return V.compare_parsed(valid, value, f, op, target, C.COMPARE_VALUE_STANDIN)
+    if kind == "BETWEEN_FL":
+        lo = _float_or(rule.value_one, float(C.RANGE_BOUND_STANDIN))
+        hi = _float_or(rule.value_two, float(C.RANGE_BOUND_STANDIN))
+        if math.isnan(lo) or math.isnan(hi):
+            return F.lit(False)
+        v = F.coalesce(F.col("_d_" + name), F.lit(float(C.RANGE_VALUE_STANDIN)))
+        return (~F.isnan(v)) & (v >= F.lit(lo)) & (v <= F.lit(hi))
+    if kind == "TIMESTAMPFORMAT":
+        return C.seconds_in_window(F.col("_ts_" + name), as_of)
+    return rule_pass(rule, f, as_of)
 
 
 def rule_results(rules: list[Rule], as_of: Column) -> list[Column]:
-    """Pass condition of every rule over a frame holding ``field_columns``, in rule order."""
-    return [rule_pass(r, journey_value(r), as_of) for r in rules]
+    """Pass condition of every rule over a frame holding the parsed columns, in rule order."""
+    out = []
+    for r in rules:
+        name = J.RULE_NAMES.get(r.field_one)
+        out.append(rule_pass(r, F.lit(""), as_of) if name is None else _parsed_pass(r, name, as_of))
+    return out
 
 
 def score_expr(rules: list[Rule], oks: list[Column], extra: Column | None = None) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadrule.functions import checks as C
 from roadrule.functions import values as V
 from roadrule.operators.joins import join_small
+from roadrule.operators.parallel import spread
 from roadrule.operators.routing import barrier
 
 LOAD = ["file_id", "loaded_at"]
@@ -75,7 +76,7 @@ def _named(parts: Column) -> list[Column]:
 def split_records(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Split lines into the 29 named fields ('' when absent) plus ``n_fields``."""
     parts = F.split(F.col("line"), ",", -1)
-    split = rows.select(*keep, F.col("line"), parts.alias("_parts"))
+    split = spread(rows).select(*keep, F.col("line"), parts.alias("_parts"))
     return split.select(*keep, F.col("line"), F.size("_parts").alias("n_fields"), *_named(F.col("_parts")))
 
 
