@@ -167,9 +167,17 @@ def int_compare(c: Column | str, op: str, bound: int, unreadable: int | None) ->
     return compare_parsed(is_int_text(x), int_value(x), x, op, bound, unreadable)
 
 
+def between_parsed(valid: Column, value: Column, raw: Column, lo: int, hi: int, unreadable: int | None) -> Column:
+    """lo <= value <= hi for a parsed integer text; see ``compare_parsed``."""
+    return compare_parsed(valid, value, raw, ">=", lo, unreadable) & compare_parsed(
+        valid, value, raw, "<=", hi, unreadable
+    )
+
+
 def int_between(c: Column | str, lo: int, hi: int, unreadable: int | None) -> Column:
     """lo <= value <= hi on integer text, exactly; see ``int_compare``."""
-    return int_compare(c, ">=", lo, unreadable) & int_compare(c, "<=", hi, unreadable)
+    x = col_of(c)
+    return between_parsed(is_int_text(x), int_value(x), x, lo, hi, unreadable)
 
 
 def int_below(c: Column | str, bound: int) -> Column:

@@ -8,10 +8,24 @@ from pyspark.sql import functions as F
 # Largest lookup side, in rows, that is shipped to every task.  Beyond it the
 # join shuffles both sides and adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 2_000_000
+# A lookup side whose planner size estimate is below this is broadcast without
+# counting it first (the same test Spark applies to its own broadcast choice).
+BROADCAST_MAX_ESTIMATE = 8 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (no job runs); None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    """True when ``small`` is provably small: a small size estimate, or at most ``max_rows`` rows."""
+    estimate = estimated_bytes(small)
+    if estimate is not None and estimate <= BROADCAST_MAX_ESTIMATE:
+        return True
     return small.limit(max_rows + 1).count() <= max_rows
 
 
@@ -24,8 +38,8 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a lookup side that is usually small.
 
-    The lookup side is broadcast when a count proves it small, which keeps the
-    big side from being shuffled at all; otherwise a shuffle join runs.
+    The lookup side is broadcast when it is shown small, which keeps the big
+    side from being shuffled at all; otherwise a shuffle join runs.
     """
     if fits_broadcast(small, max_rows):
         small = F.broadcast(small)

@@ -10,8 +10,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A feed stored as a few large Parquet row groups scans as a few tasks; rule
     evaluation is CPU-bound, so those rows are spread before scoring.  Large
-    inputs already scan as many partitions and pass through without a shuffle.
+    inputs already scan as many partitions and pass through without a shuffle;
+    streams pass through unchanged.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df

@@ -87,39 +87,75 @@ def score_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     return recs if keep_line else recs.drop("line")
 
 
-def _suite(as_of: Column) -> list[tuple[Column, Column | None, str]]:
+# Integer fields of the suite with their inclusive ranges; the flag says
+# whether '' is allowed.  Corner score is checked twice on purpose.
+_SCORE_RANGE = (10, 100)
+_GUARDED_RANGES = [
+    ("score_period", 2, 14, False, "invalid SCORE_PERIOD"),
+    ("valid_weeks", 2, 12, False, "invalid number of VALID_WEEKS"),
+    ("invalid_weeks", 0, 2, False, "invalid number of INVALID_WEEKS"),
+    ("brake_score", 0, 100, False, "BRAKE_SCORE invalid"),
+    ("acc_score", 0, 100, False, "ACC_SCORE invalid"),
+    ("corner_score", 0, 100, False, "CORNER_SCORE invalid"),
+    ("corner_score", 0, 100, False, "CORNER_SCORE invalid"),
+    ("junction_score", 0, 100, True, "JUNCTION_SCORE invalid"),
+    ("parking_score", 0, 100, True, "PARKING_SCORE invalid"),
+    ("weekend_score", 0, 100, True, "WEEKEND_SCORE invalid"),
+    ("night_score", 0, 100, True, "NIGHT_SCORE invalid"),
+    ("location_score", 0, 100, True, "LOCATION_SCORE invalid"),
+    ("time_score", 0, 100, True, "TIME_SCORE invalid"),
+]
+_INT_FIELDS = sorted({"score", "last_valid_score", *[f for f, *_ in _GUARDED_RANGES]})
+
+
+def _parse_stage(as_of: Column) -> list[Column]:
+    """Each integer field read once (validity and value), and the start date's verdict."""
+    out = []
+    for name in _INT_FIELDS:
+        out.append(V.is_int_text(F.col(name)).alias("_iv_" + name))
+        out.append(V.int_value(F.col(name)).alias("_i_" + name))
+    out.append(C.recent_date("start_date", as_of).alias("_recent_start"))
+    return out
+
+
+def _range(name: str, lo: int, hi: int) -> Column:
+    return V.between_parsed(F.col("_iv_" + name), F.col("_i_" + name), F.col(name), lo, hi, None)
+
+
+def _suite() -> list[tuple[Column, Column | None, str]]:
     """(pass, extra message condition, message) of every check, in message order.
 
     A failed check adds its message when its extra condition (if any) holds.
+    Reads the columns of ``_parse_stage``.
     """
     c = F.col
     score_given = c("score") != ""
-    out: list[tuple[Column, Column | None, str]] = []
 
     def guarded(ok: Column) -> Column:
         return F.when(score_given, ok).otherwise(F.lit(True))
 
-    out.append((C.imei("imei", trimmed=False), None, "invalid IMEI"))
-    out.append(
+    def below(name: str, bound: int) -> Column:
+        return V.compare_parsed(c("_iv_" + name), c("_i_" + name), c(name), "<", bound, None)
+
+    out: list[tuple[Column, Column | None, str]] = [
+        (C.imei("imei", trimmed=False), None, "invalid IMEI"),
         (
-            guarded(C.required_range("score", 10, 100)),
-            ~V.is_int_text(c("score")) | V.int_below(c("score"), 9),
+            guarded(_range("score", *_SCORE_RANGE)),
+            ~c("_iv_score") | below("score", 9),
             "SCORE might not be valid",
-        )
-    )
-    out.append((guarded(C.recent_date("start_date", as_of)), None, "invalid START_DATE"))
-    out.append((guarded(C.required_range("score_period", 2, 14)), None, "invalid SCORE_PERIOD"))
-    out.append((guarded(C.required_range("valid_weeks", 2, 12)), None, "invalid number of VALID_WEEKS"))
-    out.append((guarded(C.required_range("invalid_weeks", 0, 2)), None, "invalid number of INVALID_WEEKS"))
-    for name in ["brake_score", "acc_score", "corner_score", "corner_score"]:
-        out.append((guarded(C.required_range(name, 0, 100)), None, f"{name.upper()} invalid"))
-    for name in ["junction_score", "parking_score", "weekend_score", "night_score", "location_score", "time_score"]:
-        out.append((guarded(C.optional_range(name, 0, 100)), None, f"{name.upper()} invalid"))
+        ),
+        (guarded(c("_recent_start")), None, "invalid START_DATE"),
+    ]
+    for name, lo, hi, empty_ok, message in _GUARDED_RANGES:
+        ok = _range(name, lo, hi)
+        if empty_ok:
+            ok = (c(name) == "") | ok
+        out.append((guarded(ok), None, message))
     last = c("last_valid_score")
     out.append(
         (
-            F.when(last != "", C.required_range(last, 0, 100)).otherwise(F.lit(True)),
-            ~V.is_int_text(last) | V.int_below(last, 0),
+            F.when(last != "", _range("last_valid_score", 0, 100)).otherwise(F.lit(True)),
+            ~c("_iv_last_valid_score") | below("last_valid_score", 0),
             "LAST_VALID_SCORE might not be valid",
         )
     )
@@ -130,14 +166,15 @@ def _suite(as_of: Column) -> list[tuple[Column, Column | None, str]]:
 def validate_records(records: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Adds ``is_valid`` and ``rules_failed``; ``as_of`` defaults to each row's ``loaded_at``.
 
-    One Boolean column per check, then validity and messages from those
-    columns; the result passes a filter barrier so later filters on validity
-    do not copy the checks.
+    Each integer field is parsed once, then one Boolean column per check,
+    then validity and messages from those columns; the result passes a filter
+    barrier so later filters on validity do not copy the checks.
     """
     as_of = F.col("loaded_at") if as_of is None else as_of
-    suite = _suite(as_of)
     base_cols = records.columns
-    checked = records.select(*base_cols, *[ok.alias(f"_ok{i}") for i, (ok, _, _) in enumerate(suite)])
+    parsed = records.select(*base_cols, *_parse_stage(as_of))
+    suite = _suite()
+    checked = parsed.select(*parsed.columns, *[ok.alias(f"_ok{i}") for i, (ok, _, _) in enumerate(suite)])
     is_valid = F.lit(True)
     parts = []
     for i, (_, extra, msg) in enumerate(suite):
@@ -152,7 +189,11 @@ def validate_records(records: DataFrame, as_of: Column | None = None) -> DataFra
 def audit_loads(lines: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Per-load audit figures over all rows (header-only loads included)."""
     flagged = flag_headers(lines)
-    recs = validate_records(split_records(flagged, [*KEYS, "is_header"]), as_of)
+    return audit_figures(validate_records(split_records(flagged, [*KEYS, "is_header"]), as_of))
+
+
+def audit_figures(recs: DataFrame) -> DataFrame:
+    """Per-load figures from validated rows that carry ``is_header``."""
     rec = ~F.col("is_header")
     agg = recs.groupBy(*LOAD).agg(
         F.count_if(rec).alias("record_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadrule.operators import report as RP
 from roadrule.operators import score_feed as S
-from roadrule.session import work_dir
+from roadrule.session import checkpoint_root, work_dir
 from roadrule.sources import tables as T
 
 
@@ -42,18 +42,30 @@ def audit(lines: DataFrame) -> DataFrame:
 
 
 def report(lines: DataFrame) -> DataFrame:
-    """Report lines of every load."""
-    failures = validated(lines).where(~F.col("is_valid")).select(
+    """Report lines of every load.
+
+    Every row is validated once and the result checkpointed (lineage cut in
+    the session's checkpoint folder); the figures and the failing records
+    are both read from it.
+    """
+    checked = S.validate_records(S.split_records(S.flag_headers(lines), [*S.KEYS, "is_header"])).checkpoint()
+    failures = checked.where(~F.col("is_header") & ~F.col("is_valid")).select(
         *S.LOAD, F.col("line").alias("record"), "rules_failed"
     )
-    return RP.report_lines(audit(lines), failures)
+    return RP.report_lines(S.audit_figures(checked), failures)
 
 
 def run_audit_job(spark: SparkSession, score_path: str, report_target: str) -> DataFrame:
     """Audit every load of a score feed, write each load's report, return the figures."""
+    checkpoint_root(spark)
     lines = T.read_lines(spark, score_path)
-    RP.write_reports(report(lines), report_target)
-    return audit(lines)
+    checked = S.validate_records(S.split_records(S.flag_headers(lines), [*S.KEYS, "is_header"])).checkpoint()
+    figures = S.audit_figures(checked).checkpoint()
+    failures = checked.where(~F.col("is_header") & ~F.col("is_valid")).select(
+        *S.LOAD, F.col("line").alias("record"), "rules_failed"
+    )
+    RP.write_reports(RP.report_lines(figures, failures), report_target)
+    return figures
 
 
 def audit_score_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -64,6 +76,7 @@ def audit_score_feed(spark: SparkSession, base: str) -> DataFrame:
 
 def write_audit_report(spark: SparkSession, base: str) -> DataFrame:
     """The report text of every load, one row per line."""
+    checkpoint_root(spark)
     return report(score_lines(spark, base)).select(*RP.REPORT_COLUMNS)
 
 
