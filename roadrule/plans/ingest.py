@@ -259,3 +259,36 @@ def reingest_date_range(spark: SparkSession, base: str) -> DataFrame:
         lines, rules, REINGEST_FIRST, REINGEST_LAST, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF,
         routing_target=f"{out}/routing",
     )
+
+
+def rule_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per field named by stored rules: how many rules test it and how many lines fail on it.
+
+    A line counts once per field even when several rules on that field fail.
+    The failed fields of a line are de-duplicated inside the row, so the
+    count is one map-side-combined aggregation with no distinct over lines.
+    """
+    rules = stored_rules(spark, base)
+    scored = RT.score_journeys(journey_lines(spark, base), rules, RT.as_of_literal(JOURNEY_AS_OF), with_failures=True)
+    field_of = F.create_map(*[x for r in rules for x in (F.lit(r.position), F.lit(r.field_one))]) if rules else None
+    catalog_rows: dict[str, list[int]] = {}
+    for r in rules:
+        counts = catalog_rows.setdefault(r.field_one, [0, 0])
+        counts[0] += 1
+        counts[1] += 1 if r.severe else 0
+    catalog = spark.createDataFrame(
+        [(f, n, s, f in J.RULE_NAMES) for f, (n, s) in catalog_rows.items()],
+        "field_one string, rules bigint, severe_rules bigint, known_field boolean",
+    )
+    if field_of is None:
+        return catalog.withColumn("failed_rows", F.lit(0).cast("bigint"))
+    failed = scored.select(
+        F.explode(F.array_distinct(F.transform("failures", lambda x: F.element_at(field_of, x["rule_position"])))).alias(
+            "field_one"
+        )
+    )
+    counts = failed.groupBy("field_one").agg(F.count("*").alias("failed_rows"))
+    return catalog.join(counts, "field_one", "left").select(
+        "field_one", "rules", "severe_rules", "known_field",
+        F.coalesce("failed_rows", F.lit(0)).cast("bigint").alias("failed_rows"),
+    )

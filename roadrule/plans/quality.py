@@ -17,6 +17,7 @@ from roadrule.operators import journey as J
 from roadrule.operators import routing as RT
 from roadrule.operators.joins import join_small
 from roadrule.plans.ingest import scored_feed, stored_rules
+from roadrule.plans.journey_checks import JOURNEY_AS_OF
 from roadrule.sources import tables as T
 
 
@@ -177,3 +178,29 @@ def suggest_rule_bounds(spark: SparkSession, base: str) -> DataFrame:
         F.col("q")[1].alias("suggested_upper"),
     )
 
+
+
+def quarantine_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined journey lines waiting per provider and journey date, and for how long.
+
+    Per (provider, raw journey date) with at least one quarantined line: the
+    count, the earliest and latest load time, and the longest wait in hours
+    up to the audit instant.  Providers come from the manifest (NULL when the
+    file is not listed); the manifest is a small per-file lookup.
+    """
+    scored = scored_feed(spark, base).where(_quarantined())
+    per_file = scored.groupBy("file_id", "journey_date").agg(
+        F.count("*").alias("rows"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    manifest = T.read_feed_files(spark, T.table_path(base, "feed_files")).select("file_id", "provider")
+    joined = join_small(per_file, manifest, ["file_id"], "left")
+    out = joined.groupBy("provider", "journey_date").agg(
+        F.sum("rows").cast("bigint").alias("quarantined_rows"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+    as_of_seconds = F.unix_seconds(F.lit(JOURNEY_AS_OF).cast("timestamp"))
+    wait = (as_of_seconds - F.unix_seconds("first_loaded_at")) / F.lit(3600.0)
+    return out.withColumn("max_wait_hours", wait)

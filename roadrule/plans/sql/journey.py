@@ -207,7 +207,34 @@ SELECT date_trunc('hour', loaded_at) AS hour_start, count(*) AS rows,
 FROM routed GROUP BY 1"""
 )
 
+RULE_COVERAGE = (
+    _SCORED
+    + """
+SELECT c.field_one, c.rules, c.severe_rules, c.known_field, coalesce(x.failed_rows, 0) AS failed_rows
+FROM (SELECT field AS field_one, count(*) AS rules, count(*) FILTER (WHERE sev = 'High') AS severe_rules,
+        field IN ('Journey ID', 'Timestamp', 'LATITUDE', 'LONGITUDE', 'BEARING', 'GPS_FIX_STATUS', 'VEHICLE_SPEED',
+          'ENGINE_RPM', 'MAF', 'X_AVERAGE', 'Y_AVERAGE', 'Z_AVERAGE', 'Project Identifier', 'TSP Sequential Journey ID',
+          'Device Sequential Journey ID', 'Journey Start Date', 'Device Identifier', 'Vehicle Identifier',
+          'Device Identifier Type', 'Vehicle Identifier Type', 'fileName') AS known_field
+      FROM rules GROUP BY field) c
+LEFT JOIN (SELECT r.field AS field_one, count(DISTINCT e.rid) AS failed_rows
+           FROM ev e JOIN rules r USING (pos) WHERE NOT e.ok GROUP BY r.field) x USING (field_one)"""
+)
+
+QUARANTINE_BACKLOG = (
+    _SCORED
+    + """
+SELECT m.provider, s.journey_date, count(*) AS quarantined_rows, min(s.loaded_at) AS first_loaded_at,
+  max(s.loaded_at) AS last_loaded_at,
+  (epoch(TIMESTAMP '2024-04-01 00:00:00') - epoch(min(s.loaded_at))) / 3600.0 AS max_wait_hours
+FROM routed s LEFT JOIN feed_files m USING (file_id)
+WHERE s.destination = 'quarantine'
+GROUP BY m.provider, s.journey_date"""
+)
+
 SQL = {
+    "quarantine_backlog": QUARANTINE_BACKLOG,
+    "rule_coverage": RULE_COVERAGE,
     "stream_quarantine_rate_by_hour": QUARANTINE_RATE_BY_HOUR,
     "stream_rule_failure_counts": RULE_FAILURE_COUNTS,
     "check_max_length": PROJECT_IDENTIFIER_TOO_LONG,
