@@ -82,3 +82,32 @@ def test_publish_writes_store_and_rejects(spark, scratch):
     assert store.count() == published and store.select("doc_id").distinct().count() == published
     assert published + rejected.count() == docs.count()
     assert os.path.isdir(f"{scratch}/store")
+
+
+def test_promotion_empties_a_date(spark, scratch):
+    # Made-up lines: one date holds a single line that only the stored rules reject.
+    import datetime as dt
+
+    from roadrule.operators import rules as R
+
+    base_fields = ["J1", "2018-06-10 08:30:15.000", "1", "1", "1", "1", "1", "1", "1", "1", "1", "1", "", "", "",
+                   "P", "1", "1", "2018-06-10-08-00-00", "000000000000001", "TESTVIN0000000001", "IMEI", "VIN",
+                   "f.csv", "2018-06-10"]
+    lone = list(base_fields)
+    lone[15], lone[24] = "", "2018-06-11"
+    bad_kept = list(base_fields)
+    bad_kept[0] = ""
+    texts = [",".join(base_fields), ",".join(lone), ",".join(bad_kept)]
+    lines = spark.createDataFrame([(1, i + 1, dt.datetime(2018, 6, 12), t) for i, t in enumerate(texts)],
+                                  "file_id bigint, line_no int, loaded_at timestamp, line string")
+    before = [R.Rule(1, 1, "", "", "no project", "Project Identifier", "", "", "", "ISBLANK", "High"),
+              R.Rule(2, 2, "", "", "no id", "Journey ID", "", "", "", "ISBLANK", "High")]
+    after = [before[1]]
+    clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
+    I.ingest(lines, before, clean, quarantine, "2018-06-15 00:00:00")
+    promoted = RA.promote(lines, before, after, "2018-06-15 00:00:00", clean, quarantine, f"{scratch}/staging")
+    assert [r.line_no for r in promoted.collect()] == [2]
+    q = _read(spark, quarantine, RT.QUARANTINE_SCHEMA).collect()
+    assert [r.journey_id for r in q] == [""]
+    c = _read(spark, clean, RT.CLEAN_SCHEMA)
+    assert c.where(F.col("journey_date") == "2018-06-11").count() == 1
