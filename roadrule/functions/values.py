@@ -117,27 +117,40 @@ def _col_cmp(cmp: Column, op: str) -> Column:
 
 
 def int_value(c: Column | str) -> Column:
-    """DECIMAL(38,0) of an integer text, NULL when unreadable or longer than 38 digits."""
+    """BIGINT of an integer text, NULL when unreadable or beyond 64 bits."""
     x = col_of(c)
-    return F.when(is_int_text(x), x.try_cast(f"decimal({_DEC_DIGITS},0)"))
+    return F.when(is_int_text(x), x.try_cast("bigint"))
+
+
+_LONG_LIMIT = 2**63
 
 
 def compare_parsed(valid: Column, value: Column, raw: Column, op: str, bound: int, unreadable: int | None) -> Column:
     """``value <op> bound`` for a parsed integer text; see ``int_compare``.
 
-    ``valid`` says the text is an integer and ``value`` is its DECIMAL(38,0)
-    (NULL past 38 digits, where only the sign of ``raw`` decides).
+    ``valid`` says the text is an integer and ``value`` is its BIGINT (NULL
+    past 64 bits).  Longer integers are compared as DECIMAL(38,0), and past
+    38 digits only their sign matters against a shorter bound.
     """
     if unreadable is None:
         fallback = F.lit(False)
     else:
         fallback = F.lit(_OPS[op](_py_cmp(unreadable, bound)))
-    if abs(bound) < 10**_DEC_DIGITS:
-        # An integer past 38 digits lies beyond any bound below 10^38 in magnitude.
-        beyond = F.when(raw.startswith("-"), F.lit(_OPS[op](-1))).otherwise(F.lit(_OPS[op](1)))
-        exact = apply_op(value, op, F.lit(Decimal(bound)))
-        return F.when(~valid, fallback).when(value.isNull(), beyond).otherwise(exact)
-    # Bound longer than 38 digits: compare sign, then length, then digits.
+    if abs(bound) >= 10**_DEC_DIGITS:
+        return F.when(~valid, fallback).otherwise(_magnitude_compare(raw, op, bound))
+    if abs(bound) < _LONG_LIMIT:
+        fast = apply_op(value, op, F.lit(bound))
+    else:
+        # Every 64-bit value lies on the near side of a bound this large.
+        fast = F.lit(_OPS[op](-1 if bound > 0 else 1))
+    wide = raw.try_cast(f"decimal({_DEC_DIGITS},0)")
+    beyond = F.when(raw.startswith("-"), F.lit(_OPS[op](-1))).otherwise(F.lit(_OPS[op](1)))
+    slow = F.when(wide.isNotNull(), apply_op(wide, op, F.lit(Decimal(bound)))).otherwise(beyond)
+    return F.when(~valid, fallback).when(value.isNotNull(), fast).otherwise(slow)
+
+
+def _magnitude_compare(raw: Column, op: str, bound: int) -> Column:
+    """Exact comparison with a bound longer than 38 digits: sign, then length, then digits."""
     mag = _magnitude(raw)
     neg = raw.startswith("-") & (mag != "0")
     bound_mag = str(abs(bound))
@@ -154,7 +167,7 @@ def compare_parsed(valid: Column, value: Column, raw: Column, op: str, bound: in
         .when(neg, -mag_cmp)
         .otherwise(mag_cmp)
     ).cast("int")
-    return F.when(~valid, fallback).otherwise(_col_cmp(cmp, op))
+    return _col_cmp(cmp, op)
 
 
 def int_compare(c: Column | str, op: str, bound: int, unreadable: int | None) -> Column:
