@@ -96,3 +96,21 @@ def test_report_layout(spark):
         "Record: " + second, "Failed rules: " + msgs[second], "Status: false",
         "File is invalid",
     ]
+
+
+def test_report_files_keep_line_order(spark):
+    import glob
+    import os
+    import tempfile
+
+    rows = [(1, LOADED, i + 1, f"line {i + 1:04d}") for i in range(300)] + [(2, LOADED, 1, "other load")]
+    lines = spark.createDataFrame(rows, "file_id bigint, loaded_at timestamp, line_seq int, text string")
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "reports")
+    RP.write_reports(lines.repartition(7), target)
+    folders = sorted(glob.glob(os.path.join(target, "file_id=1", "*")))
+    assert len(folders) == 1
+    text = []
+    for part in sorted(glob.glob(os.path.join(folders[0], "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            text += fh.read().splitlines()
+    assert text == [f"line {i + 1:04d}" for i in range(300)]
