@@ -9,6 +9,7 @@ tables (and the routing log) see the same verdicts from one scan.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -230,20 +231,58 @@ def date_texts(first: str, last: str) -> list[str]:
     return [(start + _dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
 
 
+def replace_dates(new_rows: DataFrame, target: str, schema: str, days: list[str], staging: str) -> None:
+    """Make ``new_rows`` the whole content of the ``days`` partitions of ``target``.
+
+    When every existing partition of those days receives rows, only those
+    partitions are overwritten.  When one would be left empty (all its rows
+    now route to the other table), partition overwrite cannot clear it, so
+    the table is rewritten: the rows of all other days plus ``new_rows``,
+    staged first because a table cannot be overwritten from a read of itself.
+    """
+    spark = new_rows.sparkSession
+    col = F.col("journey_date")
+    try:
+        current = sinks.read_table(spark, target, schema)
+        existing = {r[0] for r in current.where(col.isin(*days)).select(col).distinct().collect()}
+    except Exception:
+        current, existing = None, set()
+    incoming = {r[0] for r in new_rows.select(col).distinct().collect()}
+    if existing <= incoming:
+        sinks.write_partitioned(new_rows, target, "journey_date", "overwrite")
+        return
+    kept = current.where(col.isNull() | ~col.isin(*days))
+    path = f"{staging}/{uuid.uuid4().hex}"
+    kept.unionByName(new_rows.select(*kept.columns)).write.parquet(path)
+    sinks.write_partitioned(spark.read.schema(schema).parquet(path), target, "journey_date", "overwrite", dynamic=False)
+
+
 def reingest(
     lines: DataFrame, rules: list[R.Rule], first: str, last: str, clean_target: str, quarantine_target: str,
-    as_of: str, routing_target: str | None = None,
+    as_of: str, routing_target: str | None = None, staging: str | None = None,
 ) -> DataFrame:
     """Recompute the clean and quarantine partitions of a journey-date range.
 
     Only rows whose raw journey date is exactly one of the range's texts are
-    scored and written; dynamic partition overwrite replaces just those
-    partitions, so every other partition keeps its content and a second run
+    scored; they replace the content of those dates in both tables (see
+    ``replace_dates``), every other date keeps its content, and a second run
     leaves the same tables.
     """
+    spark = lines.sparkSession
+    staging = staging or work_dir(spark, "reingest_staging")
     days = date_texts(first, last)
     in_range = lines.where(J.line_raw(J.JOURNEY_DATE_POS).isin(*days))
-    return ingest(in_range, rules, clean_target, quarantine_target, as_of, routing_target, mode="overwrite")
+    scored = RT.score_journeys(in_range, rules, RT.as_of_literal(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_dates(RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA, days, staging)
+        replace_dates(RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA, days, staging)
+        if routing_target is not None:
+            sinks.write_table(RT.routing(scored), routing_target, "overwrite")
+    finally:
+        scored.unpersist()
+    if routing_target is not None:
+        return sinks.read_table(spark, routing_target)
+    return RT.routing(RT.score_journeys(in_range, rules, RT.as_of_literal(as_of)))
 
 
 REINGEST_FIRST, REINGEST_LAST = "2024-02-01", "2024-02-29"

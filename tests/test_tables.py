@@ -111,3 +111,30 @@ def test_promotion_empties_a_date(spark, scratch):
     assert [r.journey_id for r in q] == [""]
     c = _read(spark, clean, RT.CLEAN_SCHEMA)
     assert c.where(F.col("journey_date") == "2018-06-11").count() == 1
+
+
+def test_reingest_clears_a_date_that_moves_table(spark, scratch):
+    # Made-up lines: after a rule change the only line of 2024-02-03 moves from clean to quarantine.
+    import datetime as dt
+
+    from roadrule.operators import rules as R
+
+    fields = ["J1", "2024-02-03 08:30:15.000", "1", "1", "1", "1", "1", "1", "1", "1", "1", "1", "", "", "",
+              "", "1", "1", "2024-02-03-08-00-00", "000000000000001", "TESTVIN0000000001", "IMEI", "VIN",
+              "f.csv", "2024-02-03"]
+    other = list(fields)
+    other[24] = "2024-03-03"
+    lines = spark.createDataFrame(
+        [(1, 1, dt.datetime(2024, 2, 4), ",".join(fields)), (1, 2, dt.datetime(2024, 2, 4), ",".join(other))],
+        "file_id bigint, line_no int, loaded_at timestamp, line string",
+    )
+    lenient = [R.Rule(1, 1, "", "", "no id", "Journey ID", "", "", "", "ISBLANK", "High")]
+    strict = lenient + [R.Rule(2, 2, "", "", "no project", "Project Identifier", "", "", "", "ISBLANK", "High")]
+    clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
+    I.ingest(lines, lenient, clean, quarantine, JOURNEY_AS_OF)
+    for _ in range(2):
+        I.reingest(lines, strict, "2024-02-01", "2024-02-29", clean, quarantine, JOURNEY_AS_OF,
+                   staging=f"{scratch}/staging")
+    c = [r.journey_date for r in _read(spark, clean, RT.CLEAN_SCHEMA).collect()]
+    q = [r.journey_date for r in _read(spark, quarantine, RT.QUARANTINE_SCHEMA).collect()]
+    assert c == ["2024-03-03"] and q == ["2024-02-03"]
