@@ -149,6 +149,37 @@ def compare_parsed(valid: Column, value: Column, raw: Column, op: str, bound: in
     return F.when(~valid, fallback).when(value.isNotNull(), fast).otherwise(slow)
 
 
+_SQL_OPS = {"=": "=", "!=": "<>", "<": "<", "<=": "<=", ">": ">", ">=": ">="}
+
+
+def _sql_bool(b: bool) -> str:
+    return "true" if b else "false"
+
+
+def compare_named(valid: str, value: str, raw: str, op: str, bound: int, unreadable: int | None) -> Column:
+    """``compare_parsed`` over named columns, as one SQL expression.
+
+    Same result as ``compare_parsed``; the expression is built in one call
+    instead of one per operator, which keeps plans with many rules quick to
+    construct.  Only the integer bound and fixed operators enter the text.
+    """
+    if abs(bound) >= 10**_DEC_DIGITS:
+        return compare_parsed(F.col(valid), F.col(value), F.col(raw), op, bound, unreadable)
+    bound = int(bound)
+    fallback = "false" if unreadable is None else _sql_bool(_OPS[op](_py_cmp(unreadable, bound)))
+    sql_op = _SQL_OPS[op]
+    if abs(bound) < _LONG_LIMIT:
+        fast = f"`{value}` {sql_op} CAST({bound} AS BIGINT)"
+    else:
+        fast = _sql_bool(_OPS[op](-1 if bound > 0 else 1))
+    wide = f"try_cast(`{raw}` AS DECIMAL({_DEC_DIGITS},0))"
+    beyond = f"CASE WHEN startswith(`{raw}`, '-') THEN {_sql_bool(_OPS[op](-1))} ELSE {_sql_bool(_OPS[op](1))} END"
+    return F.expr(
+        f"CASE WHEN NOT `{valid}` THEN {fallback} WHEN `{value}` IS NOT NULL THEN {fast} "
+        f"WHEN {wide} IS NOT NULL THEN {wide} {sql_op} CAST('{bound}' AS DECIMAL({_DEC_DIGITS},0)) ELSE {beyond} END"
+    )
+
+
 def _magnitude_compare(raw: Column, op: str, bound: int) -> Column:
     """Exact comparison with a bound longer than 38 digits: sign, then length, then digits."""
     mag = _magnitude(raw)

@@ -248,18 +248,18 @@ def _parsed_pass(rule: Rule, name: str, as_of: Column) -> Column:
         }[kind]
         return F.coalesce(t.rlike(pattern), F.lit(False))
     if kind in _INTEGER:
-        valid, value = F.col("_iv_" + name), F.col("_i_" + name)
+        names = ("_iv_" + name, "_i_" + name, FIELD_PREFIX + name)
         if kind == "BETWEEN_INT":
             lo = _int_or(rule.value_one, C.RANGE_BOUND_STANDIN)
             hi = _int_or(rule.value_two, C.RANGE_BOUND_STANDIN)
-            return V.compare_parsed(valid, value, f, ">=", lo, C.RANGE_VALUE_STANDIN) & V.compare_parsed(
-                valid, value, f, "<=", hi, C.RANGE_VALUE_STANDIN
+            return V.compare_named(*names, ">=", lo, C.RANGE_VALUE_STANDIN) & V.compare_named(
+                *names, "<=", hi, C.RANGE_VALUE_STANDIN
             )
         op = rule.operator_one.strip(V.TRIM_CHARS).lower()
         if op not in V.COMPARE_OPERATORS:
             return F.lit(False)
         target = _int_or(rule.value_one, C.COMPARE_TARGET_STANDIN)
-        return V.compare_parsed(valid, value, f, op, target, C.COMPARE_VALUE_STANDIN)
+        return V.compare_named(*names, op, target, C.COMPARE_VALUE_STANDIN)
     if kind == "BETWEEN_FL":
         lo = _float_or(rule.value_one, float(C.RANGE_BOUND_STANDIN))
         hi = _float_or(rule.value_two, float(C.RANGE_BOUND_STANDIN))

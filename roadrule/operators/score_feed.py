@@ -119,7 +119,8 @@ def _parse_stage(as_of: Column) -> list[Column]:
 
 
 def _range(name: str, lo: int, hi: int) -> Column:
-    return V.between_parsed(F.col("_iv_" + name), F.col("_i_" + name), F.col(name), lo, hi, None)
+    names = ("_iv_" + name, "_i_" + name, name)
+    return V.compare_named(*names, ">=", lo, None) & V.compare_named(*names, "<=", hi, None)
 
 
 def _suite() -> list[tuple[Column, Column | None, str]]:
@@ -135,7 +136,7 @@ def _suite() -> list[tuple[Column, Column | None, str]]:
         return F.when(score_given, ok).otherwise(F.lit(True))
 
     def below(name: str, bound: int) -> Column:
-        return V.compare_parsed(c("_iv_" + name), c("_i_" + name), c(name), "<", bound, None)
+        return V.compare_named("_iv_" + name, "_i_" + name, name, "<", bound, None)
 
     out: list[tuple[Column, Column | None, str]] = [
         (C.imei("imei", trimmed=False), None, "invalid IMEI"),
