@@ -33,3 +33,42 @@ def test_incremental_runs_take_only_new_files(spark, scratch):
     again = SJ.run_ingest_until_caught_up(spark, f"{landing}/*", rules, JOURNEY_AS_OF, layout)
     assert again.count() == lines.count()
     assert SJ.read_clean(spark, layout).count() + SJ.read_quarantine(spark, layout).count() == lines.count()
+
+
+def test_streamed_audit_and_monitors_match_batch_after_restart(spark, scratch):
+    from roadrule.operators import score_feed as S
+    from roadrule.streaming import audit as A
+
+    score = T.read_lines(spark, T.table_path(BASE, "score_lines"))
+    cut = score.agg(F.expr("percentile_approx(unix_micros(loaded_at), 0.5)")).first()[0]
+    landing = f"{scratch}/score_landing"
+    layout = SJ.IngestLayout(f"{scratch}/audit")
+    score.where(F.unix_micros("loaded_at") <= cut).write.parquet(f"{landing}/part=1")
+    A.start_audit_stream(SJ.feed_stream(spark, f"{landing}/*"), layout).awaitTermination()
+    score.where(F.unix_micros("loaded_at") > cut).write.parquet(f"{landing}/part=2")
+    # A second run resumes from the checkpoint and takes only the new files.
+    A.start_audit_stream(SJ.feed_stream(spark, f"{landing}/*"), layout).awaitTermination()
+    streamed = sorted(A.read_audit(spark, layout).collect())
+    batch = sorted(S.audit_loads(score).select(*A.AUDIT_COLUMNS).collect())
+    assert streamed == batch
+
+    lines = T.read_lines(spark, T.table_path(BASE, "journey_lines"))
+    rules = I.stored_rules(spark, BASE)
+    jl = f"{scratch}/journey_landing"
+    jcut = lines.agg(F.expr("percentile_approx(unix_micros(loaded_at), 0.5)")).first()[0]
+    lines.where(F.unix_micros("loaded_at") <= jcut).write.parquet(f"{jl}/part=1")
+    as_of = RT.as_of_literal(JOURNEY_AS_OF)
+    for part in (2, None):
+        SJ.start_quarantine_rate_by_hour(
+            SJ.feed_stream(spark, f"{jl}/*"), rules, as_of, f"{scratch}/rate", f"{scratch}/rate_ck"
+        ).awaitTermination()
+        if part:
+            lines.where(F.unix_micros("loaded_at") > jcut).write.parquet(f"{jl}/part={part}")
+    got = sorted(spark.read.parquet(f"{scratch}/rate").collect())
+    scored = RT.score_journeys(lines, rules, as_of)
+    want = sorted(
+        scored.groupBy(F.date_trunc("hour", "loaded_at").alias("hour_start"))
+        .agg(F.count("*").alias("rows"), F.count_if(F.col("destination") == RT.QUARANTINE).alias("quarantined_rows"))
+        .collect()
+    )
+    assert got == want
