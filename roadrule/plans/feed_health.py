@@ -55,8 +55,10 @@ def manifest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
     """Files loaded more than once, or holding rows recorded twice."""
-    lines = _both_feeds(spark, base)
-    groups = lines.groupBy("file_id", "feed", "line_no", "loaded_at", "line").agg(F.count("*").alias("_n"))
+    # Rows equal in file, line number and load time are copies of one line, so
+    # the line text need not travel through the shuffle to find repeats.
+    lines = _both_feeds(spark, base).select("file_id", "feed", "line_no", "loaded_at")
+    groups = lines.groupBy("file_id", "feed", "line_no", "loaded_at").agg(F.count("*").alias("_n"))
     per_file = groups.groupBy("file_id", "feed").agg(
         F.count_distinct("loaded_at").alias("loads"),
         F.min("loaded_at").alias("first_loaded_at"),
