@@ -4,8 +4,8 @@ A rule has nine text slots (data set, enable flag, error description, field,
 operator, two values, rule type, severity) and an optional ``rule_order``.
 Rules are configuration: the rule table is small and bounded, so it is read to
 the driver once and every rule becomes one Boolean expression of a single
-projection.  Rule values only ever pass through ``lit()``; they are never
-spliced into SQL text.
+projection.  Rule text only ever passes through ``lit()``; at most an
+integer parsed from a rule value is written into an expression's text.
 
 Semantics kept on purpose:
 
