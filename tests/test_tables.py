@@ -138,3 +138,14 @@ def test_reingest_clears_a_date_that_moves_table(spark, scratch):
     c = [r.journey_date for r in _read(spark, clean, RT.CLEAN_SCHEMA).collect()]
     q = [r.journey_date for r in _read(spark, quarantine, RT.QUARANTINE_SCHEMA).collect()]
     assert c == ["2024-03-03"] and q == ["2024-02-03"]
+
+
+def test_text_feed_reader_keeps_lines_whole(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/text")
+    with open(f"{scratch}/text/feed.csv", "w", encoding="utf-8") as fh:
+        fh.write('a,b,,\n"x,y",z\n\n')
+    rows = T.read_text_lines(spark, f"{scratch}/text").collect()
+    assert sorted(r.line for r in rows) == ["", '"x,y",z', "a,b,,"]
+    assert len({r.file_id for r in rows}) == 1
