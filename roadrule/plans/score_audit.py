@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadrule.operators import report as RP
 from roadrule.operators import score_feed as S
+from roadrule.operators.sequence import number_within_groups
 from roadrule.session import checkpoint_root, work_dir
 from roadrule.sources import tables as T
 
@@ -191,3 +192,28 @@ def upsert_device_scores(spark: SparkSession, base: str) -> DataFrame:
     """The current score record of every device after merging every load."""
     out = work_dir(spark, "device_scores")
     return run_device_score_merge(spark, T.table_path(base, "score_lines"), None, f"{out}/device_scores")
+
+
+def device_score_history(validated_records: DataFrame) -> DataFrame:
+    """Every score record per raw IMEI with the period it was current.
+
+    Records of one IMEI are ordered by (loaded_at, file_id, line_no); a record
+    is current from its ``loaded_at`` until the next record's (NULL for the
+    latest).  Numbering is distributed (a global range sort), and each record
+    meets its successor through an equi-join on (imei, position), so a device
+    with very many records never lands in a single task.
+    """
+    recs = validated_records.where(F.col("imei") != "").select(
+        "imei", "file_id", "loaded_at", "line_no", "score_date", "score", "is_valid"
+    )
+    numbered = number_within_groups(recs, ["imei"], ["loaded_at", "file_id", "line_no"], "_pos")
+    successor = numbered.select("imei", (F.col("_pos") - 1).alias("_pos"), F.col("loaded_at").alias("valid_to"))
+    return numbered.join(successor, ["imei", "_pos"], "left").select(
+        "imei", "file_id", "loaded_at", "line_no", "score_date", "score", "is_valid",
+        F.col("loaded_at").alias("valid_from"), "valid_to",
+    )
+
+
+def device_scores_history(spark: SparkSession, base: str) -> DataFrame:
+    """The full history of every device's score records with validity periods."""
+    return device_score_history(validated(score_lines(spark, base)))

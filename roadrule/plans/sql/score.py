@@ -151,6 +151,12 @@ SELECT imei, file_id, loaded_at, line_no, score_date, score, is_valid FROM (
   FROM validated WHERE NOT is_header AND imei <> '') WHERE rn = 1"""
 
 
+DEVICE_SCORE_HISTORY = f"""WITH {VALIDATED}
+SELECT imei, file_id, loaded_at, line_no, score_date, score, is_valid, loaded_at AS valid_from,
+  lead(loaded_at) OVER (PARTITION BY imei ORDER BY loaded_at, file_id, line_no) AS valid_to
+FROM validated WHERE NOT is_header AND imei <> ''"""
+
+
 def _failures(column: str, fails: str) -> str:
     return f"WITH {ALL_ROWS}\nSELECT {_KEYS}, {column} AS value FROM records WHERE {fails}"
 
@@ -166,6 +172,7 @@ SQL = {
     "score_status_counts": STATUS_COUNTS,
     "score_field_profile": FIELD_PROFILE,
     "upsert_device_scores": LATEST_DEVICE_SCORES,
+    "device_scores_history": DEVICE_SCORE_HISTORY,
     "check_required_range": _failures("score_period", f"NOT {_req('score_period', 2, 14)}"),
     "check_optional_range": _failures("junction_score", f"NOT {_opt('junction_score', 0, 100)}"),
     "check_recent_date": _failures("start_date", f"NOT {_recent('start_date')}"),
