@@ -15,6 +15,7 @@ from roadrule.functions import values as V
 from roadrule.operators import journey as J
 from roadrule.operators import score_feed as S
 from roadrule.operators.joins import join_small
+from roadrule.operators.sequence import number_within_groups
 from roadrule.plans.score_audit import field_profile
 from roadrule.sources import tables as T
 
@@ -197,3 +198,36 @@ def journey_devices_without_scores(spark: SparkSession, base: str) -> DataFrame:
     per_device = devs.groupBy("device_id").agg(F.count("*").alias("rows"))
     scored = S.score_records(_lines(spark, base, "score_lines")).select(F.col("imei").alias("device_id")).distinct()
     return per_device.join(scored, "device_id", "left_anti")
+
+
+# Longest silence between consecutive points of one journey before it is reported.
+GAP_MINUTES = 30
+
+
+def journey_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Silences longer than 30 minutes between consecutive points of one journey.
+
+    Points are keyed by trimmed device id and journey id and timed by the
+    first 19 characters of the trimmed point time read as
+    'yyyy-MM-dd HH:mm:ss' (unreadable times are skipped).  Points are
+    numbered within each journey by a global range sort, and each point meets
+    its successor through an equi-join, so a long journey never lands in one
+    task.  One row per gap: its start and end and its length in minutes.
+    """
+    lines = _lines(spark, base, "journey_lines")
+    head = F.substring(V.jtrim(J.line_field("date_time")), 1, 19)
+    point = F.when(
+        head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")),
+    )
+    pts = lines.select(
+        V.jtrim(J.line_field("device_id")).alias("device_id"),
+        V.jtrim(J.line_field("journey_id")).alias("journey_id"),
+        point.alias("t"),
+    ).where(F.col("t").isNotNull() & (F.col("journey_id") != ""))
+    key = ["device_id", "journey_id"]
+    numbered = number_within_groups(pts, key, ["t"], "_pos")
+    nxt = numbered.select(*key, (F.col("_pos") - 1).alias("_pos"), F.col("t").alias("gap_end"))
+    pairs = numbered.join(nxt, [*key, "_pos"]).select(*key, F.col("t").alias("gap_start"), "gap_end")
+    minutes = (F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) / F.lit(60.0)
+    return pairs.withColumn("gap_minutes", minutes).where(F.col("gap_minutes") > GAP_MINUTES)

@@ -148,7 +148,21 @@ SELECT data_set, enable, error_description, field_one, operator_one, value_one,
   count(*) AS copies, list_sort(list(doc_id)) AS doc_ids, min(indexed_at) AS first_indexed_at
 FROM rule_store GROUP BY ALL HAVING count(*) >= 2"""
 
+JOURNEY_GAPS = f"""
+WITH pts AS (
+  SELECT {f(TRIM, _jv(19))} AS device_id, {f(TRIM, _jv(0))} AS journey_id,
+    CASE WHEN regexp_full_match({_HEAD}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN try_strptime({_HEAD}, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM journey_lines),
+seq AS (
+  SELECT device_id, journey_id, t AS gap_start,
+    lead(t) OVER (PARTITION BY device_id, journey_id ORDER BY t) AS gap_end
+  FROM pts WHERE t IS NOT NULL AND journey_id <> '')
+SELECT device_id, journey_id, gap_start, gap_end, (epoch(gap_end) - epoch(gap_start)) / 60.0 AS gap_minutes
+FROM seq WHERE gap_end IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 60.0 > 30"""
+
 SQL = {
+    "journey_gaps": JOURNEY_GAPS,
     "manifest_reconciliation": MANIFEST_RECONCILIATION,
     "redelivered_files": REDELIVERED_FILES,
     "duplicate_journey_points": DUPLICATE_POINTS,
