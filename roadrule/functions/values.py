@@ -224,11 +224,6 @@ def int_between(c: Column | str, lo: int, hi: int, unreadable: int | None) -> Co
     return between_parsed(is_int_text(x), int_value(x), x, lo, hi, unreadable)
 
 
-def int_below(c: Column | str, bound: int) -> Column:
-    """True for an integer text below ``bound``; False otherwise."""
-    return int_compare(c, "<", bound, None)
-
-
 # --------------------------------------------------------------------------
 # Decimal numbers
 # --------------------------------------------------------------------------
