@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrule.session import stored
+
 
 def number_within_groups(
     df: DataFrame,
@@ -22,20 +24,27 @@ def number_within_groups(
 ) -> DataFrame:
     """Adds ``out_col``: 1-based position of each row within its group in ``order_cols`` order.
 
-    Rows equal in every ordering column get distinct, consecutive numbers in
-    an unspecified order.
+    Without group columns the whole frame is one group.  Rows equal in every
+    ordering column get distinct, consecutive numbers in an unspecified order.
+
+    The sorted rows are stored with the task and place that they were sorted
+    into.  Sorting again for each use could cut the tasks elsewhere.
     """
     # A stable tie-breaker lets range partitioning split runs of equal keys.
-    tie = "_seq_tie"
-    ordered = df.withColumn(tie, F.monotonically_increasing_id()).orderBy(*group_cols, *order_cols, tie)
-    tagged = ordered.withColumn("_seq_task", F.spark_partition_id()).withColumn(
-        "_seq_id", F.monotonically_increasing_id()
+    ordered = df.withColumn("_seq_tie", F.monotonically_increasing_id()).orderBy(*group_cols, *order_cols, "_seq_tie")
+    tagged = stored(
+        ordered.drop("_seq_tie")
+        .withColumn("_seq_task", F.spark_partition_id())
+        .withColumn("_seq_id", F.monotonically_increasing_id()),
+        "sorted",
     )
-    runs = tagged.groupBy(*group_cols, "_seq_task").agg(
+    # Structs compare equal where their fields are null alike, so null groups keep their rows.
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(True))
+    tagged = tagged.withColumn("_seq_group", group)
+    runs = tagged.groupBy("_seq_group", "_seq_task").agg(
         F.count("*").alias("_seq_n"), F.min("_seq_id").alias("_seq_first")
     )
-    w = Window.partitionBy(*group_cols).orderBy("_seq_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.withColumn("_seq_offset", F.coalesce(F.sum("_seq_n").over(w), F.lit(0))).drop("_seq_n")
-    joined = tagged.join(offsets, [*group_cols, "_seq_task"])
+    before = Window.partitionBy("_seq_group").orderBy("_seq_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_seq_offset", F.coalesce(F.sum("_seq_n").over(before), F.lit(0))).drop("_seq_n")
     seq = (F.col("_seq_offset") + F.col("_seq_id") - F.col("_seq_first") + 1).cast("long")
-    return joined.withColumn(out_col, seq).drop(tie, "_seq_task", "_seq_id", "_seq_first", "_seq_offset")
+    return tagged.join(offsets, ["_seq_group", "_seq_task"]).select(*df.columns, seq.alias(out_col))
