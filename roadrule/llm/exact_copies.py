@@ -59,6 +59,13 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the copies that ``exact_copies`` drops; all columns are kept."""
-    dropped = exact_copies(docs, id_col, text_col).where("NOT kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of ``exact_copies``; all columns are kept.
+
+    Of rows that repeat both id and text one stays.  Rows that share an id but
+    not a text are judged apart.
+    """
+    content = F.translate(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "")
+    key = F.struct(F.col(id_col).alias("id"), F.lower(F.sha2(content, 256)).alias("text"))
+    kept = exact_copies(docs, id_col, text_col).where("kept").select(F.struct(id_col, "text_sha256").alias("_kept"))
+    once = docs.withColumn("_kept", key).dropDuplicates(["_kept"])
+    return once.join(kept, "_kept", "left_semi").select(*docs.columns)

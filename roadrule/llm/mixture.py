@@ -121,7 +121,7 @@ def mix_sources(
     words = F.col("words")
     blocks = F.greatest(F.round(words / BLOCK_WORDS), F.least(words, F.lit(MIN_BLOCKS))).cast("long")
     parties = dealt.groupBy("source", "shard").agg(
-        F.sum("size").alias("words"), F.first(F.col("target") / F.col("source_size")).alias("share")
+        F.sum("size").alias("words"), F.first(F.try_divide("target", "source_size")).alias("share")
     )
     parties = stored(
         parties.where("words > 0")

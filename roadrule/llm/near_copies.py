@@ -33,20 +33,25 @@ def _max_flips() -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - SIFT) / SKETCH_BITS)))
 
 
-@F.pandas_udf("n long, digest binary, shingles array<long>, bands array<long>, sketch array<long>")
-def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        rows = []
-        for text in texts:
-            found = shingle_set(text)
-            if len(found):
-                samples = minhash(found)
-                sketch = np.frombuffer(odd_sketch(samples), np.int64)
-                digest = xxhash.xxh3_128_digest(found.tobytes())
-                rows.append((len(found), digest, found.view(np.int64), band_keys(samples).view(np.int64), sketch))
-            else:
-                rows.append((0, None, None, None, None))
-        yield pd.DataFrame(rows, columns=["n", "digest", "shingles", "bands", "sketch"])
+def _signature(text: Column) -> Column:
+    """Size, digest, hashes, band keys and odd sketch of each text's shingle set."""
+
+    @F.pandas_udf("n long, digest binary, shingles array<long>, bands array<long>, sketch array<long>")
+    def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for t in texts:
+                found = shingle_set(t)
+                if len(found):
+                    samples = minhash(found)
+                    sketch = np.frombuffer(odd_sketch(samples), np.int64)
+                    digest = xxhash.xxh3_128_digest(found.tobytes())
+                    rows.append((len(found), digest, found.view(np.int64), band_keys(samples).view(np.int64), sketch))
+                else:
+                    rows.append((0, None, None, None, None))
+            yield pd.DataFrame(rows, columns=["n", "digest", "shingles", "bands", "sketch"])
+
+    return signed(text)
 
 
 def _flips(a: str, b: str) -> Column:

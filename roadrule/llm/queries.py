@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadrule.llm import encoding
 from roadrule.llm.compression import text_quality
@@ -10,9 +13,21 @@ from roadrule.llm.exact_copies import exact_copies
 from roadrule.llm.mixture import mix_sources
 from roadrule.llm.near_copies import near_copies
 from roadrule.llm.packing import pack_documents
+from roadrule.llm.pseudonyms import pseudonymise
+from roadrule.llm.repeats import remove_repeats
 from roadrule.llm.token_files import read_token_files, write_token_files
+from roadrule.llm.url_filter import Rule, filter_urls
+from roadrule.llm.word_pieces import count_pieces, read_pieces
 from roadrule.session import work_dir
 
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
@@ -48,3 +63,24 @@ def judge_document_quality(spark: SparkSession, base: str) -> DataFrame:
 def pack_all_documents(spark: SparkSession, base: str) -> DataFrame:
     """Packs all documents' tokens into as few training sequences as possible."""
     return pack_documents(_documents(spark, base), encoding.read_tokenizer("word_bpe_49k.json"))
+
+
+def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur elsewhere too."""
+    found = remove_repeats(_documents(spark, base))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def count_word_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return count_pieces(_documents(spark, base), read_pieces("piece_bpe_32k.model"))
+
+
+def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
+    """The rule that allows or blocks the URL of every page."""
+    return filter_urls(spark.read.parquet(f"{base}/pages.parquet"), URL_RULES)
+
+
+def pseudonymise_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal values; the environment may name the key."""
+    return pseudonymise(_documents(spark, base), os.environ.get("PSEUDONYM_KEY", "change me"))
