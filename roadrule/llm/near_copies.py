@@ -2,80 +2,108 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrule.llm.components import components
-from roadrule.llm.shingles import SAMPLES, SKETCH_BITS, band_keys, minhash, odd_sketch, shingle_set
+from roadrule.llm.shingles import SKETCH_BITS, SKETCH_SAMPLES, band_keys, minhash, odd_sketch, shingle_set
 from roadrule.session import stored
 
 MIN_PERCENT = 75
-# Pairs whose sketches estimate a similarity below this are not compared in
-# full.  It lies five standard errors of the estimate below MIN_PERCENT.
-SIFT = 0.6
 # Members of a bucket that meet all others of it within one task.
 BLOCK = 1_000
 _LANES = SKETCH_BITS // 64
 
 
-def _max_flips() -> int:
-    """How many bits of two odd sketches differ where the estimated similarity is ``SIFT``.
-
-    Each sample that differs flips one bit in either sketch, so of n bits
-    n/2 * (1 - exp(-4k(1-J)/n)) are expected to differ for k samples.
-    """
-    return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-4 * SAMPLES * (1 - SIFT) / SKETCH_BITS)))
-
-
 def _signature(text: Column) -> Column:
-    """Size, digest, hashes, band keys and odd sketch of each text's shingle set."""
+    """Size, digest, band keys and odd sketch of each text's shingle set."""
 
-    @F.pandas_udf("n long, digest binary, shingles array<long>, bands array<long>, sketch array<long>")
+    @F.pandas_udf("n long, digest binary, bands array<long>, sketch array<long>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for t in texts:
                 found = shingle_set(t)
                 if len(found):
-                    samples = minhash(found)
-                    sketch = np.frombuffer(odd_sketch(samples), np.int64)
                     digest = xxhash.xxh3_128_digest(found.tobytes())
-                    rows.append((len(found), digest, found.view(np.int64), band_keys(samples).view(np.int64), sketch))
+                    sketch = np.frombuffer(odd_sketch(found), np.int64)
+                    rows.append((len(found), digest, band_keys(minhash(found)).view(np.int64), sketch))
                 else:
-                    rows.append((0, None, None, None, None))
-            yield pd.DataFrame(rows, columns=["n", "digest", "shingles", "bands", "sketch"])
+                    rows.append((0, None, None, None))
+            yield pd.DataFrame(rows, columns=["n", "digest", "bands", "sketch"])
 
     return signed(text)
 
 
-def _flips(a: str, b: str) -> Column:
-    return sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(_LANES))
+def _close(a: str, b: str) -> Column:
+    """Whether two sketches differ in no more bits than those of similar sets may.
+
+    Similar sets differ in at most (100 - p) / (100 + p) of the sum of their
+    sizes.  Sets that are sketched whole differ in no more bits than shingles,
+    so no pair of them is missed.  Of larger sets the sketch holds a sample;
+    six standard deviations of the differences sampled are allowed.
+    """
+    flips = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(_LANES))
+    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    apart = (small + large) * (100 - MIN_PERCENT) / (100 + MIN_PERCENT)
+    # The smaller set's sample reaches further up than the larger one's.
+    share = SKETCH_SAMPLES / large
+    beyond = F.least(small, F.lit(SKETCH_SAMPLES)) - share * small
+    sampled = share * apart + F.greatest(beyond, F.lit(0))
+    most = sampled + 6 * F.sqrt(sampled)
+    expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS))
+    return flips <= F.when(large <= SKETCH_SAMPLES, apart + 1e-6).otherwise(expected)
+
+
+def _packed(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for texts in batches:
+            yield pd.Series([compress((t or "").encode("utf-8", "surrogatepass")) for t in texts])
+
+    return pack(text)
+
+
+def _similar(a: Column, b: Column) -> Column:
+    """Whether the shingle sets of two packed texts have enough in common."""
+
+    @F.pandas_udf("boolean")
+    def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        # One text often meets many others in a row.
+        shingles = lru_cache(maxsize=64)(lambda packed: shingle_set(unpack(packed).decode("utf-8", "surrogatepass")))
+        for lefts, rights in batches:
+            out = []
+            for x, y in zip(lefts, rights):
+                one, two = shingles(x), shingles(y)
+                shared = len(np.intersect1d(one, two, assume_unique=True))
+                out.append(100 * shared >= MIN_PERCENT * (len(one) + len(two) - shared))
+            yield pd.Series(out, dtype=bool)
 
+    return compare(a, b)
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(100 * shared >= MIN_PERCENT * (F.col("n_a") + F.col("n_b") - shared))
-        .select("a", "b")
-    )
+    packed = texts.select("id", _packed(F.col("text")).alias("packed"))
+    left = packed.select(F.col("id").alias("a"), F.col("packed").alias("x"))
+    right = packed.select(F.col("id").alias("b"), F.col("packed").alias("y"))
+    return pairs.join(left, "a").join(right, "b").where(_similar(F.col("x"), F.col("y"))).select("a", "b")
 
 
 def _sifted(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose odd sketches are close enough."""
-    left = sketches.select(F.col("id").alias("a"), F.struct("sketch").alias("x"))
-    right = sketches.select(F.col("id").alias("b"), F.struct("sketch").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(_flips("x", "y") <= _max_flips()).select("a", "b")
+    left = sketches.select(F.col("id").alias("a"), F.struct("n", "sketch").alias("x"))
+    right = sketches.select(F.col("id").alias("b"), F.struct("n", "sketch").alias("y"))
+    return pairs.join(left, "a").join(right, "b").where(_close("x", "y")).select("a", "b")
 
 
 def _across(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -91,7 +119,7 @@ def _across(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataF
         .where("low < high")
         .select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
-    rows = placed.join(mixed, "key").join(sketches.select("id", "sketch"), "id")
+    rows = placed.join(mixed, "key").join(sketches.select("id", "n", "sketch"), "id")
     left = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     right = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (
@@ -102,7 +130,7 @@ def _across(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataF
             & (F.col("x.block") == F.col("y.block"))
             & (F.col("x.id") < F.col("y.id"))
             & (F.col("x.component") != F.col("y.component"))
-            & (_flips("x", "y") <= _max_flips()),
+            & _close("x", "y"),
         )
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
@@ -126,8 +154,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     has a null component and is kept.  Rows repeating an id form one node with
     the links of all of them.  Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("id"), _signature(F.col(text_col)).alias("s")).select("id", "s.*")
-    signed = stored(rows, "signatures")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    signed = stored(texts.select("id", _signature(F.col("text")).alias("s")).select("id", "s.*"), "signatures")
     known = signed.where("id IS NOT NULL AND n > 0")
     first = known.groupBy("digest").agg(F.min("id").alias("first"))
     classes = stored(known.select("id", "digest").join(first, "digest").select("id", "first"), "classes")
@@ -147,9 +175,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .distinct()
     )
     equal = classes.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    links = stored(_confirmed(_sifted(stars, single), single).union(equal), "stars")
+    close = stored(_sifted(stars, single), "close")
+    links = stored(_confirmed(close, texts).union(equal), "stars")
     labels = components(links)
-    rest = stored(_confirmed(_across(members.select("id", "key"), labels, single), single), "rest")
+    close = stored(_across(members.select("id", "key"), labels, single), "across")
+    rest = stored(_confirmed(close, texts), "rest")
     if not rest.isEmpty():
         labels = components(links.union(rest))
     return signed.select("id", "n").join(labels, "id", "left").select(

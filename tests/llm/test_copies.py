@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from llm import brute
@@ -7,7 +8,7 @@ from roadrule.llm import near_copies as near
 from roadrule.llm.components import components
 from roadrule.llm.exact_copies import drop_exact_copies, exact_copies
 from roadrule.llm.near_copies import drop_near_copies, near_copies
-from roadrule.llm.shingles import SKETCH_BITS, minhash, odd_sketch, shingle_set
+from roadrule.llm.shingles import odd_sketch, shingle_set
 
 
 def edited(rng, words, n):
@@ -76,8 +77,19 @@ def test_long_chains_form_one_component(spark):
     assert found == {**dict.fromkeys(range(1, 61), 1), **dict.fromkeys((100, 200, 300), 100)}
 
 
-def test_odd_sketches_estimate_similarity():
-    words = [f"w{i}" for i in range(2000)]
-    a, b = shingle_set(" ".join(words)), shingle_set(" ".join(words[100:] + [f"v{i}" for i in range(100)]))
-    flips = int.from_bytes(odd_sketch(minhash(a)), "big") ^ int.from_bytes(odd_sketch(minhash(b)), "big")
-    assert 0 < flips.bit_count() <= near._max_flips() < SKETCH_BITS // 2
+def test_odd_sketches_tell_similar_sets_from_others(spark):
+    rows, want = [], []
+    for size in (20, 140, 400, 900, 5000):
+        for shared in (0.3, 0.5, 0.8, 0.87, 1.0):
+            cut = round(size * shared)
+            pair = [[f"w{i}" for i in range(size)], [f"w{i}" for i in range(cut)] + [f"v{i}" for i in range(size - cut)]]
+            sets = [shingle_set(" ".join(words)) for words in pair]
+            sketches = [np.frombuffer(odd_sketch(s), np.int64).tolist() for s in sets]
+            common = len(np.intersect1d(*sets))
+            similarity = common / (len(sets[0]) + len(sets[1]) - common)
+            if similarity >= 0.75 or similarity < 0.6:
+                rows.append([(len(s), sketch) for s, sketch in zip(sets, sketches)])
+                want.append(similarity >= 0.75)
+    sides = "struct<n:long,sketch:array<long>>"
+    found = spark.createDataFrame(rows, f"x {sides}, y {sides}").coalesce(1).select(near._close("x", "y").alias("close"))
+    assert [r.close for r in found.collect()] == want
