@@ -8,11 +8,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrule.llm.components import components
+from roadrule.llm.packed_text import packed, unpacker
 from roadrule.llm.shingles import SKETCH_BITS, SKETCH_SAMPLES, band_keys, minhash, odd_sketch, shingle_set
 from roadrule.session import stored
 
@@ -62,24 +62,14 @@ def _close(a: str, b: str) -> Column:
     return flips <= F.when(large <= SKETCH_SAMPLES, apart + 1e-6).otherwise(expected)
 
 
-def _packed(text: Column) -> Column:
-    @F.pandas_udf("binary")
-    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        compress = zstandard.ZstdCompressor(level=3).compress
-        for texts in batches:
-            yield pd.Series([compress((t or "").encode("utf-8", "surrogatepass")) for t in texts])
-
-    return pack(text)
-
-
 def _similar(a: Column, b: Column) -> Column:
     """Whether the shingle sets of two packed texts have enough in common."""
 
     @F.pandas_udf("boolean")
     def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        unpack = zstandard.ZstdDecompressor().decompress
+        unpack = unpacker()
         # One text often meets many others in a row.
-        shingles = lru_cache(maxsize=64)(lambda packed: shingle_set(unpack(packed).decode("utf-8", "surrogatepass")))
+        shingles = lru_cache(maxsize=64)(lambda data: shingle_set(unpack(data).decode("utf-8", "surrogatepass")))
         for lefts, rights in batches:
             out = []
             for x, y in zip(lefts, rights):
@@ -93,9 +83,9 @@ def _similar(a: Column, b: Column) -> Column:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    packed = texts.select("id", _packed(F.col("text")).alias("packed"))
-    left = packed.select(F.col("id").alias("a"), F.col("packed").alias("x"))
-    right = packed.select(F.col("id").alias("b"), F.col("packed").alias("y"))
+    sent = texts.select("id", packed(F.col("text")).alias("packed"))
+    left = sent.select(F.col("id").alias("a"), F.col("packed").alias("x"))
+    right = sent.select(F.col("id").alias("b"), F.col("packed").alias("y"))
     return pairs.join(left, "a").join(right, "b").where(_similar(F.col("x"), F.col("y"))).select("a", "b")
 
 

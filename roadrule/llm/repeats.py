@@ -6,17 +6,16 @@ The sample used here depends on content: of each stretch of ``WINDOW`` starts
 the one with the smallest hash.  Two equal strings of ``length`` bytes then hold
 a sampled position at the same distance, as with a difference cover.
 
-1. Each sampled suffix is named by the bytes that follow it, and owns the
-   starts that chose it.
-2. Suffixes whose name is unique own no repeated string.  Where the whole
-   surroundings of equally named suffixes agree, all starts they own repeat.
-3. Only where surroundings differ, at the edges of a repeated passage, are the
-   owned starts compared one by one, each placed by its distance to the sample.
+1. Each sampled suffix owns the starts that chose it, and is named by bytes that
+   all strings from those starts share.  A unique name means no repeats.
+2. Where everything around equally named suffixes agrees, all their starts repeat.
+3. The others lie at the edges of repeated passages.  Their starts are split
+   into parts, placed by their distance to the sample, and the parts are named
+   and compared in the same way, down to single starts.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +24,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadrule.llm.packed_text import packed, unpacker, utf8
 from roadrule.session import stored
 
 LENGTH = 400
 GRAM = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFFFF)
+# Starts in a part, at each level of comparison below whole samples.
+PARTS = (16, 1)
 
 
 def _window(length: int) -> int:
@@ -58,11 +60,8 @@ def sampled(data: bytes, length: int) -> np.ndarray:
     return np.column_stack([first, last, chosen[first]])
 
 
-def _bytes(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass")
-
-
 def _samples(text: Column, length: int) -> Column:
+    """Each text's sampled suffixes: starts, place, name and a hash of all around."""
     digest, named = xxhash.xxh3_64_intdigest, length - _window(length)
 
     @F.pandas_udf("first array<int>, last array<int>, place array<int>, name array<long>, around array<long>")
@@ -70,7 +69,7 @@ def _samples(text: Column, length: int) -> Column:
         for texts in batches:
             rows = []
             for text in texts:
-                data = _bytes(text)
+                data = utf8(text)
                 found = sampled(data, length)
                 spans = found.tolist()
                 names = np.array([digest(data[p : p + named]) for _, _, p in spans], np.uint64)
@@ -81,27 +80,63 @@ def _samples(text: Column, length: int) -> Column:
     return sample(text)
 
 
-def _strings(text: Column, spans: Column, length: int) -> Column:
-    """For each span of starts, the hashes of the strings of ``length`` bytes there."""
-    digest = xxhash.xxh3_64_intdigest
+def _surroundings(text: Column, spans: Column, length: int) -> Column:
+    """The bytes of all strings that start in each span of a packed text."""
 
-    @F.pandas_udf("array<array<long>>")
-    def hashed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.pandas_udf("array<binary>")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        unpack = unpacker()
         for texts, wanted in batches:
-            rows = []
-            for text, own in zip(texts, wanted):
-                data = _bytes(text)
-                rows.append(
-                    [
-                        np.array([digest(data[s : s + length]) for s in range(x["first"], x["last"] + 1)], np.uint64)
-                        .view(np.int64)
-                        .tolist()
-                        for x in own
-                    ]
-                )
-            yield pd.Series(rows)
+            data = map(unpack, texts)
+            yield pd.Series([[d[x["first"] : x["last"] + length] for x in own] for d, own in zip(data, wanted)])
+
+    return cut(text, spans)
+
+
+def parts_of(first: int, last: int, place: int, base: int, data: bytes, size: int, length: int) -> list[tuple]:
+    """``first, last, name, around`` of parts of up to ``size`` starts; ``data`` begins at ``base``.
 
-    return hashed(text, spans)
+    Parts are cut by distance to ``place``, so that those of equal strings match.
+    """
+    digest, found = xxhash.xxh3_64_intdigest, []
+    for nth in range((place - last) // size, (place - first) // size + 1):
+        high = place - nth * size
+        low = high - size + 1
+        a, b = max(low, first), min(high, last)
+        name = digest(data[high - base : low + length - base], nth)
+        # Another seed than the name's, as both cover the same bytes for single starts.
+        around = digest(data[a - base : b + length - base], (1 << 40) + place - a)
+        found.append((a, b, name - (1 << 63), around - (1 << 63)))
+    return found
+
+
+def _parts(edges: DataFrame, size: int, length: int) -> DataFrame:
+    @F.pandas_udf("array<struct<first:int,last:int,name:long,around:long>>")
+    def split(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            yield pd.Series([parts_of(*row, size, length) for row in zip(*columns)])
+
+    parts = F.explode(split("first", "last", "place", "base", "data")).alias("part")
+    return edges.select("id", "place", parts).select("id", "place", "part.*")
+
+
+def _compared(starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans whose starts all repeat, and one row of each kind that shares its name with other kinds.
+
+    Both groupings combine equal rows before the shuffle, so a name may hold any share of them.
+    """
+    names = starts.groupBy("name").agg(
+        F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")
+    )
+    shared = stored(starts.join(names.where("n > 1"), "name").drop("n"), "shared")
+    mixed = shared.where("low < high")
+    kinds = mixed.groupBy("name", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "place")).alias("s")
+    )
+    kinds = stored(kinds.select("name", "around", "n", "s.*"), "kinds")
+    alike = mixed.join(kinds.where("n > 1").select("name", "around"), ["name", "around"], "left_semi")
+    spans = shared.where("low = high").select("id", "first", "last").union(alike.select("id", "first", "last"))
+    return spans, kinds.select("id", "first", "last", "place")
 
 
 def cut_out(data: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -127,47 +162,35 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sent = texts.select("id", packed(F.col("text")).alias("text"))
     lists = texts.select("id", _samples(F.col("text"), length).alias("s")).select(
         "id", F.explode(F.arrays_zip("s.first", "s.last", "s.place", "s.name", "s.around")).alias("s")
     )
-    samples = stored(lists.select("id", "s.*"), "samples")
-    names = samples.groupBy("name").agg(
-        F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")
-    )
-    shared = stored(samples.join(names.where("n > 1"), "name"), "shared")
-    agreed = shared.where("low = high").select("id", "first", "last")
+    spans, edges = _compared(lists.select("id", "s.*"))
 
-    # One suffix stands for all whose surroundings agree.
-    edges = shared.where("low < high").select("id", "first", "last", "place", "name", "around")
-    alike = edges.groupBy("name", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "place")).alias("s")
-    )
-    alike = stored(alike.select("name", "around", "n", "s.*"), "edges")
-    twice = edges.join(alike.where("n > 1").select("name", "around"), ["name", "around"], "left_semi")
-    wanted = alike.groupBy("id").agg(F.collect_list(F.struct("first", "last", "place", "name", "n")).alias("spans"))
-    strings = (
-        texts.join(wanted, "id")
-        .select("id", F.explode(F.arrays_zip("spans", _strings(F.col("text"), F.col("spans"), length).alias("h"))).alias("x"))
-        .select("id", "x.spans.*", F.posexplode("x.h").alias("nth", "string"))
-        .select("id", (F.col("first") + F.col("nth")).alias("start"), "place", "name", "n", "string")
-    )
-    strings = stored(strings.withColumn("ahead", F.col("place") - F.col("start")), "strings")
-    key = ["name", "ahead", "string"]
-    met = strings.groupBy(*key).agg(F.count("*").alias("places")).where("places > 1")
-    single = strings.where("n = 1").join(met, key, "left_semi").select("id", "start", "start")
+    wanted = edges.groupBy("id").agg(F.collect_list(F.struct("first", "last", "place")).alias("spans"))
+    data = _surroundings(F.col("text"), F.col("spans"), length).alias("data")
+    around = sent.join(wanted, "id").select("id", F.explode(F.arrays_zip("spans", data)).alias("x"))
+    around = stored(around.select("id", "x.spans.*", F.col("x.spans.first").alias("base"), "x.data"), "surroundings")
+    edges = around
+    for size in PARTS:
+        more, rest = _compared(_parts(edges, size, length))
+        spans = spans.union(more)
+        edges = rest.join(around.select("id", "place", "base", "data"), ["id", "place"])
 
-    spans = agreed.union(twice.select("id", "first", "last")).union(single)
-    spans = spans.select("id", F.struct("first", (F.col("last") + length).alias("end")).alias("span"))
-    gone = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
+    ends = spans.select("id", F.struct("first", (F.col("last") + length).alias("end")).alias("span"))
+    gone = ends.groupBy("id").agg(F.collect_list("span").alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        unpack = unpacker()
         for some, found in batches:
             rows = []
             for text, own in zip(some, found):
-                data = _bytes(text)
+                data = unpack(text)
                 removed, runs, kept = cut_out(data, [] if own is None else [(x["first"], x["end"]) for x in own])
                 rows.append((len(data), removed, runs, kept))
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(gone, "id", "left").select(F.col("id").alias(id_col), cut("text", "spans").alias("c")).select(id_col, "c.*")
+    cuts = sent.join(gone, "id", "left").select(F.col("id").alias(id_col), cut("text", "spans").alias("c"))
+    return cuts.select(id_col, "c.*")
