@@ -15,7 +15,7 @@ PIECE = re.compile(r"\s*\S+|\s+")
 # Texts with characters on which regex engines disagree about white space, or
 # with the brackets of special tokens, are encoded in one go.
 UNSAFE = re.compile(r"[\x1c-\x1f\x85]|<\|")
-CACHE_PIECES = 600_000
+CACHE_PIECES = 200_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
