@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrule.operators.joins import join_small
 from roadrule.operators.sequence import number_within_groups
 
 LOAD = ["file_id", "loaded_at"]
@@ -50,7 +49,7 @@ def report_lines(audit: DataFrame, failures: DataFrame) -> DataFrame:
 
     numbered = number_within_groups(failures.select(*LOAD, "record", "rules_failed"), LOAD, ["record"], "_k")
     heads = head.select(*LOAD, "_head")
-    blocks = join_small(numbered, heads, LOAD).select(
+    blocks = numbered.join(heads, LOAD).select(
         *LOAD,
         F.explode(
             F.array(
@@ -69,13 +68,15 @@ def write_reports(lines: DataFrame, target: str) -> None:
     """One text report per load (a folder per load), lines in ``line_seq`` order.
 
     Rows are range-partitioned on (load, line_seq), so a long report is
-    written by several tasks as consecutive part files, in name order.
+    written by several tasks as consecutive part files, in name order.  A
+    report written before for one of these loads is replaced.
     """
     (
         lines.repartitionByRange(*LOAD, "line_seq")
         .sortWithinPartitions(*LOAD, "line_seq")
         .select(*LOAD, "text")
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*LOAD)
         .text(target)
     )

@@ -44,9 +44,6 @@ SLOTS = [
 ]
 SEVERE = "High"
 MALFORMED_MESSAGE = "malformed record"
-# Rules are compiled into the query plan; a rule table beyond this size is
-# refused rather than silently truncated.
-MAX_RULES = 2000
 
 
 @dataclass(frozen=True)
@@ -84,17 +81,14 @@ def _sort_key(row: dict) -> tuple:
     return (order is None, order if order is not None else 0, tuple(row[s] for s in SLOTS))
 
 
-def collect_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
+def collect_rules(rules: DataFrame) -> list[Rule]:
     """Read a rule table to the driver in rule order.
 
     Order: ``rule_order`` ascending with NULLs last, then the nine slots as
-    text.  The table is a small configuration table; more than ``max_rules``
-    rows is an error.
+    text.  Rules are configuration: their number does not grow with the feeds.
     """
     cols = [c for c in ["doc_id", "rule_order", *SLOTS] if c in rules.columns]
-    rows = fill_rule_defaults(rules).select(*cols).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table holds more than {max_rules} rules; split the rule set")
+    rows = fill_rule_defaults(rules).select(*cols).collect()
     dicts = []
     for r in rows:
         d = r.asDict()

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from roadrule.functions import checks as C
 from roadrule.functions import values as V
-from roadrule.operators.joins import join_small
-from roadrule.operators.parallel import spread
 from roadrule.operators.routing import barrier
 
 LOAD = ["file_id", "loaded_at"]
@@ -64,7 +62,7 @@ def load_headers(lines: DataFrame) -> DataFrame:
 
 def flag_headers(lines: DataFrame) -> DataFrame:
     """Adds ``is_header``: the row equals its load's line 1 (the line itself included)."""
-    joined = join_small(lines, load_headers(lines), LOAD, "left")
+    joined = lines.join(load_headers(lines), LOAD, "left")
     is_header = F.coalesce(F.col("line") == F.col("_header"), F.lit(False))
     return joined.withColumn("is_header", is_header).drop("_header")
 
@@ -76,7 +74,7 @@ def _named(parts: Column) -> list[Column]:
 def split_records(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Split lines into the 29 named fields ('' when absent) plus ``n_fields``."""
     parts = F.split(F.col("line"), ",", -1)
-    split = spread(rows).select(*keep, F.col("line"), parts.alias("_parts"))
+    split = rows.select(*keep, F.col("line"), parts.alias("_parts"))
     return split.select(*keep, F.col("line"), F.size("_parts").alias("n_fields"), *_named(F.col("_parts")))
 
 

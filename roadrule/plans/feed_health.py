@@ -7,15 +7,16 @@ device never gathers its value set in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrule.functions import checks as C
 from roadrule.functions import values as V
 from roadrule.operators import journey as J
+from roadrule.operators import routing as RT
 from roadrule.operators import score_feed as S
-from roadrule.operators.joins import join_small
 from roadrule.operators.sequence import number_within_groups
+from roadrule.plans.journey_checks import JOURNEY_AS_OF
 from roadrule.plans.score_audit import field_profile
 from roadrule.sources import tables as T
 
@@ -96,17 +97,21 @@ def duplicate_journey_points(spark: SparkSession, base: str) -> DataFrame:
 LATE_HOURS = 48
 
 
-def late_journey_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Journey points whose file arrived more than 48 hours after they were recorded."""
-    lines = _lines(spark, base, "journey_lines")
+def _point_time() -> Column:
+    """The point time of a journey line; like stored times it is in UTC, whatever the session's zone."""
     head = F.substring(V.jtrim(J.line_field("date_time")), 1, 19)
-    point = F.when(
+    return F.when(
         head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")),
+        F.try_to_timestamp(F.concat(head, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
     )
-    pts = lines.select(*J.KEYS, point.alias("point_time")).where(F.col("point_time").isNotNull())
+
+
+def late_journey_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Journey points whose file arrived more than 48 hours after they were recorded."""
+    lines = _lines(spark, base, "journey_lines")
+    pts = lines.select(*J.KEYS, _point_time().alias("point_time")).where(F.col("point_time").isNotNull())
     manifest = T.read_feed_files(spark, T.table_path(base, "feed_files")).select("file_id", "arrived_at")
-    joined = join_small(pts, manifest, ["file_id"])
+    joined = pts.join(manifest, "file_id")
     lag = (F.unix_micros("arrived_at") - F.unix_micros("point_time")) / F.lit(3600.0 * 1e6)
     return joined.select(*J.KEYS, "point_time", "arrived_at", lag.alias("lag_hours")).where(
         F.col("lag_hours") > LATE_HOURS
@@ -209,21 +214,18 @@ def journey_gaps(spark: SparkSession, base: str) -> DataFrame:
 
     Points are keyed by trimmed device id and journey id and timed by the
     first 19 characters of the trimmed point time read as
-    'yyyy-MM-dd HH:mm:ss' (unreadable times are skipped).  Points are
+    'yyyy-MM-dd HH:mm:ss'.  Unreadable times are skipped, and so are those that
+    fail the rule for point times, such as a clock reset to years ago.  Points are
     numbered within each journey by a global range sort, and each point meets
     its successor through an equi-join, so a long journey never lands in one
     task.  One row per gap: its start and end and its length in minutes.
     """
     lines = _lines(spark, base, "journey_lines")
-    head = F.substring(V.jtrim(J.line_field("date_time")), 1, 19)
-    point = F.when(
-        head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
-    pts = lines.select(
+    valid = C.timestamp_range(J.line_field("date_time"), RT.as_of_literal(JOURNEY_AS_OF))
+    pts = lines.where(valid).select(
         V.jtrim(J.line_field("device_id")).alias("device_id"),
         V.jtrim(J.line_field("journey_id")).alias("journey_id"),
-        point.alias("t"),
+        _point_time().alias("t"),
     ).where(F.col("t").isNotNull() & (F.col("journey_id") != ""))
     key = ["device_id", "journey_id"]
     numbered = number_within_groups(pts, key, ["t"], "_pos")

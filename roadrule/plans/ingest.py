@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from roadrule.functions import values as V
 from roadrule.operators import journey as J
-from roadrule.operators.joins import join_small
 from roadrule.operators import routing as RT
 from roadrule.operators import rules as R
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
@@ -27,7 +26,7 @@ from roadrule.sources import tables as T
 
 
 def journey_lines(spark: SparkSession, base: str) -> DataFrame:
-    return T.read_lines(spark, T.table_path(base, "journey_lines"))
+    return T.read_feed(spark, T.table_path(base, "journey_lines"))
 
 
 def stored_rules(spark: SparkSession, base: str) -> list[R.Rule]:
@@ -85,7 +84,7 @@ def run_ingest_job(
     routing_target: str | None = None,
 ) -> DataFrame:
     """The journey-ingest job over stored locations: feed, rule store, two targets."""
-    lines = T.read_lines(spark, feed_path)
+    lines = T.read_feed(spark, feed_path)
     rules = R.collect_rules(T.read_rule_store(spark, rule_store_path))
     return ingest(lines, rules, clean_target, quarantine_target, as_of, routing_target)
 
@@ -187,7 +186,7 @@ def first_loads(lines: DataFrame) -> DataFrame:
     map-side, so many copies of one row never meet in one task.
     """
     first = lines.groupBy("file_id").agg(F.min("loaded_at").alias("loaded_at"))
-    kept = join_small(lines, first, ["file_id", "loaded_at"], "left_semi")
+    kept = lines.join(first, ["file_id", "loaded_at"], "left_semi")
     return kept.dropDuplicates(J.KEYS)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from roadrule.functions import values as V
 from roadrule.operators import journey as J
 from roadrule.operators import routing as RT
-from roadrule.operators.joins import join_small
 from roadrule.plans.ingest import scored_feed, stored_rules
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
 from roadrule.sources import tables as T
@@ -168,7 +167,7 @@ def suggest_rule_bounds(spark: SparkSession, base: str) -> DataFrame:
     ).select("p.column_name", "p.v")
     finite = pairs.where(F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != float("inf")))
     q = finite.groupBy("column_name").agg(F.percentile_approx("v", [0.001, 0.999], QUANTILE_ACCURACY).alias("q"))
-    out = join_small(rule_rows, q, ["column_name"], "left")
+    out = rule_rows.join(q, "column_name", "left")
     return out.select(
         "rule_position",
         "field_one",
@@ -195,7 +194,7 @@ def quarantine_backlog(spark: SparkSession, base: str) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"),
     )
     manifest = T.read_feed_files(spark, T.table_path(base, "feed_files")).select("file_id", "provider")
-    joined = join_small(per_file, manifest, ["file_id"], "left")
+    joined = per_file.join(manifest, "file_id", "left")
     out = joined.groupBy("provider", "journey_date").agg(
         F.sum("rows").cast("bigint").alias("quarantined_rows"),
         F.min("first_loaded_at").alias("first_loaded_at"),

@@ -19,7 +19,7 @@ from roadrule.sources import tables as T
 
 
 def score_lines(spark: SparkSession, base: str) -> DataFrame:
-    return T.read_lines(spark, T.table_path(base, "score_lines"))
+    return T.read_feed(spark, T.table_path(base, "score_lines"))
 
 
 def score_records(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +59,7 @@ def report(lines: DataFrame) -> DataFrame:
 def run_audit_job(spark: SparkSession, score_path: str, report_target: str) -> DataFrame:
     """Audit every load of a score feed, write each load's report, return the figures."""
     checkpoint_root(spark)
-    lines = T.read_lines(spark, score_path)
+    lines = T.read_feed(spark, score_path)
     checked = S.validate_records(S.split_records(S.flag_headers(lines), [*S.KEYS, "is_header"])).checkpoint()
     figures = S.audit_figures(checked).checkpoint()
     failures = checked.where(~F.col("is_header") & ~F.col("is_valid")).select(
@@ -177,7 +177,7 @@ def merge_device_scores(current: DataFrame, new_records: DataFrame) -> DataFrame
 
 def run_device_score_merge(spark: SparkSession, score_path: str, current_target: str | None, new_target: str) -> DataFrame:
     """Merge a score feed into the device-score table at ``current_target``, writing ``new_target``."""
-    lines = T.read_lines(spark, score_path)
+    lines = T.read_feed(spark, score_path)
     new = validated(lines)
     current = (
         spark.read.schema(DEVICE_SCORE_SCHEMA).parquet(current_target)

@@ -40,7 +40,7 @@ def check_optional_range(spark: SparkSession, base: str) -> DataFrame:
 
 def check_recent_date(spark: SparkSession, base: str) -> DataFrame:
     """Start dates unreadable or more than 15 weeks before the load was audited."""
-    return record_failures(records(spark, base), "start_date", lambda v: C.recent_date(v, F.col("loaded_at")))
+    return record_failures(records(spark, base), "start_date", lambda v: C.recent_date(v, F.to_utc_timestamp("loaded_at", F.current_timezone())))
 
 
 def check_digits(spark: SparkSession, base: str) -> DataFrame:

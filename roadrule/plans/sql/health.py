@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrule.plans.sql.common import DBL, INT32, PUBLISHED_RULES, TRIM, f
+from roadrule.plans.sql.common import DBL, INT32, PUBLISHED_RULES, TRIM, f, lenient_ts
 from roadrule.plans.sql.score import ALL_ROWS
 
 _KEYS = "file_id, line_no, loaded_at"
@@ -153,7 +153,8 @@ WITH pts AS (
   SELECT {f(TRIM, _jv(19))} AS device_id, {f(TRIM, _jv(0))} AS journey_id,
     CASE WHEN regexp_full_match({_HEAD}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
       THEN try_strptime({_HEAD}, '%Y-%m-%d %H:%M:%S') END AS t
-  FROM journey_lines),
+  FROM journey_lines
+  WHERE {lenient_ts(_jv(1))} > TIMESTAMP '2013-01-01 00:00:00' AND {lenient_ts(_jv(1))} < TIMESTAMP '2024-04-01 00:00:00'),
 seq AS (
   SELECT device_id, journey_id, t AS gap_start,
     lead(t) OVER (PARTITION BY device_id, journey_id ORDER BY t) AS gap_end

@@ -35,6 +35,13 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return _read(spark, path, LINES_SCHEMA, fmt)
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` for work that keeps cores busy: a scan of few tasks is dealt out over all slots."""
+    lines, slots = read_lines(spark, path), spark.sparkContext.defaultParallelism
+    # Only a plain scan is looked at, so counting its tasks runs no job.
+    return lines if lines.rdd.getNumPartitions() >= slots else lines.repartition(slots)
+
+
 def read_feed_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return _read(spark, path, FEED_FILES_SCHEMA, fmt)
 

@@ -59,7 +59,9 @@ def test_plan_has_no_python_and_reads_only_line_tables(spark, module, name):
 def test_score_feed_header_lookup_is_broadcast(spark):
     from roadrule.plans import score_audit
 
-    plan = _plan(score_audit.score_records(spark, data_dir("sf0.001")))
+    records = score_audit.score_records(spark, data_dir("sf0.001"))
+    records.collect()  # adaptive execution decides on sizes seen
+    plan = _plan(records).split("Initial Plan")[0]
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
@@ -69,3 +71,12 @@ def test_scoring_splits_each_line_once(spark):
     df = ingest.journey_quarantine_rows(spark, data_dir("sf0.001"))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("split(line") == 1
+
+
+def test_building_score_records_starts_no_job(spark):
+    from roadrule.plans import score_audit
+
+    spark.sparkContext.setJobGroup("planning", "planning only")
+    score_audit.score_records(spark, data_dir("sf0.001"))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -26,3 +26,19 @@ def test_numbering_keeps_partition_spread(spark):
     out = number_within_groups(df, ["g"], ["v"], "seq")
     seqs = sorted(r.seq for r in out.collect())
     assert seqs == list(range(1, 5001))
+
+
+def test_numbering_with_more_columns_over_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(60_000).select(
+            F.when(F.col("id") % 3 > 0, "hot").otherwise((F.col("id") % 40).cast("string")).alias("g"),
+            (F.col("id") * 7919 % 60_000).alias("v"),
+            F.sha2(F.col("id").cast("string"), 256).alias("text"),
+        )
+        out = number_within_groups(df, ["g"], ["v"], "seq").groupBy("g")
+        found = out.agg(F.min("seq").alias("a"), F.max("seq").alias("b"), F.count_distinct("seq").alias("d"), F.count("*").alias("n"))
+        rows = found.collect()
+        assert sum(r.n for r in rows) == 60_000 and all(r.a == 1 and r.b == r.d == r.n for r in rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

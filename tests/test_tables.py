@@ -84,6 +84,44 @@ def test_publish_writes_store_and_rejects(spark, scratch):
     assert os.path.isdir(f"{scratch}/store")
 
 
+def test_promotion_finds_lines_stored_before_a_rule_was_reworded(spark, scratch):
+    import dataclasses
+
+    lines = I.journey_lines(spark, BASE)
+    before, after = I.stored_rules(spark, BASE), RA.candidate_rules(spark, BASE)
+    clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
+    I.ingest(lines, before, clean, quarantine, JOURNEY_AS_OF)
+    stored = _read(spark, quarantine, RT.QUARANTINE_SCHEMA).count()
+    reworded = [dataclasses.replace(r, error_description=f"{r.error_description}, reworded") for r in before]
+    promoted = RA.promote(lines, reworded, after, JOURNEY_AS_OF, clean, quarantine, f"{scratch}/staging").count()
+    assert promoted > 0 and _read(spark, quarantine, RT.QUARANTINE_SCHEMA).count() == stored - promoted
+
+
+def test_a_second_audit_replaces_the_reports(spark, scratch):
+    from roadrule.operators.report import write_reports
+
+    report = spark.createDataFrame(
+        [(1, "2024-01-05", 1, "first"), (1, "2024-01-05", 2, "second")], "file_id long, loaded_at string, line_seq int, text string"
+    )
+    for _ in range(2):
+        write_reports(report, f"{scratch}/reports")
+    assert [r.value for r in spark.read.text(f"{scratch}/reports/*/*").collect()] == ["first", "second"]
+
+
+def test_results_do_not_follow_the_session_time_zone(spark):
+    from roadrule.plans import feed_health, score_checks
+
+    found = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            lag = feed_health.late_journey_lines(spark, BASE).agg(F.count("*"), F.round(F.sum("lag_hours"), 3))
+            found.append((tuple(lag.first()), score_checks.check_recent_date(spark, BASE).count()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1]
+
+
 def test_promotion_empties_a_date(spark, scratch):
     # Made-up lines: one date holds a single line that only the stored rules reject.
     import datetime as dt
