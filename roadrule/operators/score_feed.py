@@ -60,9 +60,14 @@ def load_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select(*LOAD, F.col("line").alias("_header")).distinct()
 
 
-def flag_headers(lines: DataFrame) -> DataFrame:
-    """Adds ``is_header``: the row equals its load's line 1 (the line itself included)."""
-    joined = lines.join(load_headers(lines), LOAD, "left")
+def text_headers(lines: DataFrame) -> DataFrame:
+    """``load_headers`` of raw text files, whose lines have a place but no number."""
+    return lines.groupBy(*LOAD).agg(F.min_by("line", "place").alias("_header"))
+
+
+def flag_headers(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Adds ``is_header``: the row equals its load's first line (the line itself included)."""
+    joined = lines.join(load_headers(lines) if headers is None else headers, LOAD, "left")
     is_header = F.coalesce(F.col("line") == F.col("_header"), F.lit(False))
     return joined.withColumn("is_header", is_header).drop("_header")
 
@@ -169,7 +174,8 @@ def validate_records(records: DataFrame, as_of: Column | None = None) -> DataFra
     then validity and messages from those columns; the result passes a filter
     barrier so later filters on validity do not copy the checks.
     """
-    as_of = F.col("loaded_at") if as_of is None else as_of
+    # The check takes the date of this instant in UTC, whatever the session's zone.
+    as_of = F.to_utc_timestamp("loaded_at", F.current_timezone()) if as_of is None else as_of
     base_cols = records.columns
     parsed = records.select(*base_cols, *_parse_stage(as_of))
     suite = _suite()

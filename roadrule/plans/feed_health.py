@@ -16,6 +16,7 @@ from roadrule.operators import journey as J
 from roadrule.operators import routing as RT
 from roadrule.operators import score_feed as S
 from roadrule.operators.sequence import number_within_groups
+from roadrule.plans.ingest import first_loads
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
 from roadrule.plans.score_audit import field_profile
 from roadrule.sources import tables as T
@@ -75,11 +76,12 @@ def redelivered_files(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_journey_points(spark: SparkSession, base: str) -> DataFrame:
     """Journey points (device, journey, time) held by two or more rows, and whether copies agree."""
     lines = _lines(spark, base, "journey_lines")
+    # Copies are told by a strong hash, so that the text need not travel.
     keyed = lines.select(
         V.jtrim(J.line_field("device_id")).alias("device_id"),
         V.jtrim(J.line_field("journey_id")).alias("journey_id"),
         V.jtrim(J.line_field("date_time")).alias("point_time"),
-        "line",
+        F.unhex(F.sha2("line", 256)).alias("line"),
         "file_id",
     ).where((F.col("journey_id") != "") & (F.col("point_time") != ""))
     key = ["device_id", "journey_id", "point_time"]
@@ -118,6 +120,26 @@ def late_journey_lines(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def provider_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """Per provider and day, the share of points that arrived more than 48 hours after they were recorded.
+
+    Each file counts by its first load, and points with an impossible time
+    are left out: a wrong device clock is no delay.
+    """
+    lines = _lines(spark, base, "journey_lines").select(*J.KEYS, _point_time().alias("point_time"))
+    believable = (F.col("point_time") > F.lit("2013-01-01 00:00:00Z").cast("timestamp")) & (
+        F.col("point_time") < F.lit(f"{JOURNEY_AS_OF}Z").cast("timestamp")
+    )
+    points = first_loads(lines).where(believable)
+    manifest = T.read_feed_files(spark, T.table_path(base, "feed_files")).select("file_id", "provider", "arrived_at")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("point_time") / F.lit(86_400_000_000)).cast("int"))
+    late = F.unix_micros("arrived_at") - F.unix_micros("point_time") > LATE_HOURS * 3_600_000_000
+    counts = points.join(manifest, "file_id").groupBy("provider", day.alias("point_date")).agg(
+        F.count("*").alias("points"), F.count_if(late).alias("late_points")
+    )
+    return counts.withColumn("late_share", F.col("late_points") / F.col("points"))
+
+
 def journey_date_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Lines whose partition date differs from the day their journey started."""
     lines = _lines(spark, base, "journey_lines")

@@ -2,16 +2,14 @@
 
 The job reads the feed and the rule store, scores each line once, and appends
 score-0 lines to the clean table and all others to the quarantine table, both
-partitioned by the raw journey date.  The scored frame is persisted so both
-tables (and the routing log) see the same verdicts from one scan.
+partitioned by the raw journey date.  The scored lines are stored once, so both
+tables and the routing rows see the same verdicts from one scan.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from roadrule.operators import journey as J
 from roadrule.operators import routing as RT
 from roadrule.operators import rules as R
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
-from roadrule.session import work_dir
+from roadrule.session import stored, work_dir
 from roadrule.sources import sinks
 from roadrule.sources import tables as T
 
@@ -44,34 +42,34 @@ def scored_feed(spark: SparkSession, base: str, as_of: str = JOURNEY_AS_OF, with
 # ---------------------------------------------------------------------------
 
 
+def score_and_store(lines: DataFrame, rules: list[R.Rule], as_of: str | Column) -> DataFrame:
+    """Every line scored once, kept in the shared folder for all the tables fed from it."""
+    as_of_col = RT.as_of_literal(as_of) if isinstance(as_of, str) else as_of
+    return stored(RT.score_journeys(lines, rules, as_of_col), "scored")
+
+
+def write_tables(scored: DataFrame, clean_target: str, quarantine_target: str, replace: bool = False) -> None:
+    """Append scored lines to the clean and quarantine tables, or ``replace`` both tables."""
+    mode = "overwrite" if replace else "append"
+    for rows, target in [(RT.clean_rows(scored), clean_target), (RT.quarantine_rows(scored), quarantine_target)]:
+        sinks.write_partitioned(rows, target, "journey_date", mode, dynamic=not replace)
+
+
 def ingest(
     lines: DataFrame,
     rules: list[R.Rule],
     clean_target: str,
     quarantine_target: str,
     as_of: str | Column,
-    routing_target: str | None = None,
-    mode: str = "append",
+    replace: bool = False,
 ) -> DataFrame:
-    """Score, route and write one batch of journey lines.
+    """Score, route and write one batch of journey lines; returns the routing rows.
 
-    Appends (or, with ``mode='overwrite'``, replaces the touched partitions
-    of) both tables partitioned by ``journey_date``.  Returns the routing
-    rows; with ``routing_target`` they are also written there and the result
-    is read back from it, so no recomputation happens later.
+    Appends to both tables, partitioned by ``journey_date``, or replaces them.
     """
-    as_of_col = RT.as_of_literal(as_of) if isinstance(as_of, str) else as_of
-    scored = RT.score_journeys(lines, rules, as_of_col).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_partitioned(RT.clean_rows(scored), clean_target, "journey_date", mode)
-        sinks.write_partitioned(RT.quarantine_rows(scored), quarantine_target, "journey_date", mode)
-        if routing_target is not None:
-            sinks.write_table(RT.routing(scored), routing_target, "append" if mode == "append" else "overwrite")
-    finally:
-        scored.unpersist()
-    if routing_target is not None:
-        return sinks.read_table(lines.sparkSession, routing_target)
-    return RT.routing(RT.score_journeys(lines, rules, as_of_col))
+    scored = score_and_store(lines, rules, as_of)
+    write_tables(scored, clean_target, quarantine_target, replace)
+    return RT.routing(scored)
 
 
 def run_ingest_job(
@@ -81,12 +79,43 @@ def run_ingest_job(
     clean_target: str,
     quarantine_target: str,
     as_of: str,
-    routing_target: str | None = None,
 ) -> DataFrame:
     """The journey-ingest job over stored locations: feed, rule store, two targets."""
     lines = T.read_feed(spark, feed_path)
     rules = R.collect_rules(T.read_rule_store(spark, rule_store_path))
-    return ingest(lines, rules, clean_target, quarantine_target, as_of, routing_target)
+    return ingest(lines, rules, clean_target, quarantine_target, as_of)
+
+
+TEXT_INGEST_COLUMNS = [
+    "journey_id", "date_time", "project_identifier", "journey_start_date", "device_id", "vehicle_identifier",
+    "file_name", "score", "rules_failed", "journey_date",
+]
+
+
+def run_text_ingest_job(
+    spark: SparkSession, text_path: str, rule_store_path: str, clean_table: str, quarantine_table: str, as_of: str
+) -> DataFrame:
+    """Ingest raw journey text files into two existing catalog tables.
+
+    Returns the rows that this run added, read back from the tables: those in
+    files that the touched partitions did not hold before.
+    """
+    rules = R.collect_rules(T.read_rule_store(spark, rule_store_path))
+    scored = score_and_store(T.read_text_lines(spark, text_path).select(*J.KEYS, "line"), rules, as_of)
+    touched = sinks.in_partitions("journey_date", sinks.partition_values(scored, "journey_date"))
+
+    def rows(table: str) -> DataFrame:
+        return spark.table(table).where(touched).withColumn("_file", F.col("_metadata.file_path"))
+
+    tables = {RT.CLEAN: clean_table, RT.QUARANTINE: quarantine_table}
+    before = {name: stored(rows(table).select("_file").distinct(), "files") for name, table in tables.items()}
+    write_tables(scored, clean_table, quarantine_table)
+    added = {name: rows(table).join(before[name], "_file", "left_anti") for name, table in tables.items()}
+    added[RT.CLEAN] = added[RT.CLEAN].withColumn("score", F.lit(0))
+    clean, quarantine = (
+        df.select(F.lit(name).alias("destination"), *TEXT_INGEST_COLUMNS) for name, df in added.items()
+    )
+    return clean.unionByName(quarantine)
 
 
 def ingest_journeys(spark: SparkSession, base: str) -> DataFrame:
@@ -99,7 +128,6 @@ def ingest_journeys(spark: SparkSession, base: str) -> DataFrame:
         f"{out}/clean",
         f"{out}/quarantine",
         JOURNEY_AS_OF,
-        routing_target=f"{out}/routing",
     )
 
 
@@ -147,6 +175,31 @@ def rule_failure_counts(spark: SparkSession, base: str) -> DataFrame:
     return failure_counts(lines, rules, RT.as_of_literal(JOURNEY_AS_OF))
 
 
+def failing_values(spark: SparkSession, base: str) -> DataFrame:
+    """The field values on which each stored rule fails, with the number of lines.
+
+    Counts combine map-side, so a frequent value costs one row for each task.
+    """
+    store = R.fill_rule_defaults(T.read_rule_store(spark, T.table_path(base, "rule_store")))
+    rules = R.collect_rules(store)
+    scored = RT.score_journeys(journey_lines(spark, base), rules, RT.as_of_literal(JOURNEY_AS_OF), with_failures=True)
+    values = [
+        F.struct(F.lit(r.position).alias("rule_position"),
+                 (J.field(J.RULE_NAMES[r.field_one]) if r.field_one in J.RULE_NAMES else F.lit("")).alias("value"))
+        for r in rules
+    ]
+    failed = F.transform("failures", lambda f: F.element_at("_values", f["rule_position"]))
+    counts = (
+        scored.select("failures", F.array(*values).alias("_values"))
+        .select(F.inline(failed))
+        .groupBy("rule_position", "value")
+        .agg(F.count("*").alias("lines"))
+    )
+    # A rule stored twice has two positions and two documents, with the same counts.
+    same = R.rules_frame(spark, rules).groupBy(*R.SLOTS).agg(F.min("rule_position").alias("rule_position"))
+    return store.join(same, R.SLOTS).join(counts, "rule_position").select("doc_id", "value", "lines")
+
+
 def failure_counts(lines: DataFrame, rules: list[R.Rule], as_of: Column) -> DataFrame:
     scored = RT.score_journeys(lines, rules, as_of, with_failures=True)
     return failure_counts_of(scored, rules)
@@ -193,15 +246,13 @@ def first_loads(lines: DataFrame) -> DataFrame:
 def ingest_journeys_first_load(spark: SparkSession, base: str) -> DataFrame:
     """Idempotent ingest of each file's first load, exact repeats once.
 
-    Both tables are written with dynamic partition overwrite from a full
-    recomputation, so rerunning on the same or a grown feed rewrites the same
-    rows instead of appending them again.
+    Both tables are replaced from a full recomputation, so rerunning on the
+    same or a grown feed, or under changed rules, leaves each line in one table.
     """
     out = work_dir(spark, "first_load")
     lines = first_loads(journey_lines(spark, base))
     return ingest(
-        lines, stored_rules(spark, base), f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF,
-        routing_target=f"{out}/routing", mode="overwrite",
+        lines, stored_rules(spark, base), f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF, replace=True
     )
 
 
@@ -218,10 +269,7 @@ def ingest_journeys_enabled_rules(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "enabled_rules")
     store = T.read_rule_store(spark, T.table_path(base, "rule_store"))
     rules = R.collect_rules(enabled_journey_rules(store))
-    return ingest(
-        journey_lines(spark, base), rules, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF,
-        routing_target=f"{out}/routing",
-    )
+    return ingest(journey_lines(spark, base), rules, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF)
 
 
 def date_texts(first: str, last: str) -> list[str]:
@@ -230,58 +278,20 @@ def date_texts(first: str, last: str) -> list[str]:
     return [(start + _dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
 
 
-def replace_dates(new_rows: DataFrame, target: str, schema: str, days: list[str], staging: str) -> None:
-    """Make ``new_rows`` the whole content of the ``days`` partitions of ``target``.
-
-    When every existing partition of those days receives rows, only those
-    partitions are overwritten.  When one would be left empty (all its rows
-    now route to the other table), partition overwrite cannot clear it, so
-    the table is rewritten: the rows of all other days plus ``new_rows``,
-    staged first because a table cannot be overwritten from a read of itself.
-    """
-    spark = new_rows.sparkSession
-    col = F.col("journey_date")
-    try:
-        current = sinks.read_table(spark, target, schema)
-        existing = {r[0] for r in current.where(col.isin(*days)).select(col).distinct().collect()}
-    except Exception:
-        current, existing = None, set()
-    incoming = {r[0] for r in new_rows.select(col).distinct().collect()}
-    if existing <= incoming:
-        sinks.write_partitioned(new_rows, target, "journey_date", "overwrite")
-        return
-    kept = current.where(col.isNull() | ~col.isin(*days))
-    path = f"{staging}/{uuid.uuid4().hex}"
-    kept.unionByName(new_rows.select(*kept.columns)).write.parquet(path)
-    sinks.write_partitioned(spark.read.schema(schema).parquet(path), target, "journey_date", "overwrite", dynamic=False)
-
-
 def reingest(
-    lines: DataFrame, rules: list[R.Rule], first: str, last: str, clean_target: str, quarantine_target: str,
-    as_of: str, routing_target: str | None = None, staging: str | None = None,
+    lines: DataFrame, rules: list[R.Rule], first: str, last: str, clean_target: str, quarantine_target: str, as_of: str
 ) -> DataFrame:
     """Recompute the clean and quarantine partitions of a journey-date range.
 
     Only rows whose raw journey date is exactly one of the range's texts are
-    scored; they replace the content of those dates in both tables (see
-    ``replace_dates``), every other date keeps its content, and a second run
-    leaves the same tables.
+    scored; they replace the content of those dates in both tables.  Every
+    other date keeps its files, and a second run leaves the same tables.
     """
-    spark = lines.sparkSession
-    staging = staging or work_dir(spark, "reingest_staging")
     days = date_texts(first, last)
-    in_range = lines.where(J.line_raw(J.JOURNEY_DATE_POS).isin(*days))
-    scored = RT.score_journeys(in_range, rules, RT.as_of_literal(as_of)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_dates(RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA, days, staging)
-        replace_dates(RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA, days, staging)
-        if routing_target is not None:
-            sinks.write_table(RT.routing(scored), routing_target, "overwrite")
-    finally:
-        scored.unpersist()
-    if routing_target is not None:
-        return sinks.read_table(spark, routing_target)
-    return RT.routing(RT.score_journeys(in_range, rules, RT.as_of_literal(as_of)))
+    scored = score_and_store(lines.where(J.line_raw(J.JOURNEY_DATE_POS).isin(*days)), rules, as_of)
+    sinks.replace_partitions(RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA, "journey_date", days)
+    sinks.replace_partitions(RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA, "journey_date", days)
+    return RT.routing(scored)
 
 
 REINGEST_FIRST, REINGEST_LAST = "2024-02-01", "2024-02-29"
@@ -293,10 +303,7 @@ def reingest_date_range(spark: SparkSession, base: str) -> DataFrame:
     lines = journey_lines(spark, base)
     rules = stored_rules(spark, base)
     ingest(lines, rules, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF)
-    return reingest(
-        lines, rules, REINGEST_FIRST, REINGEST_LAST, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF,
-        routing_target=f"{out}/routing",
-    )
+    return reingest(lines, rules, REINGEST_FIRST, REINGEST_LAST, f"{out}/clean", f"{out}/quarantine", JOURNEY_AS_OF)
 
 
 def rule_coverage(spark: SparkSession, base: str) -> DataFrame:

@@ -8,13 +8,15 @@ grouped aggregation gives all figures.  The as-of instant of a load is its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadrule.functions import values as V
 from roadrule.operators import report as RP
 from roadrule.operators import score_feed as S
 from roadrule.operators.sequence import number_within_groups
-from roadrule.session import checkpoint_root, work_dir
+from roadrule.session import checkpoint_root, stored, work_dir
+from roadrule.sources import sinks
 from roadrule.sources import tables as T
 
 
@@ -56,11 +58,10 @@ def report(lines: DataFrame) -> DataFrame:
     return RP.report_lines(S.audit_figures(checked), failures)
 
 
-def run_audit_job(spark: SparkSession, score_path: str, report_target: str) -> DataFrame:
-    """Audit every load of a score feed, write each load's report, return the figures."""
-    checkpoint_root(spark)
-    lines = T.read_feed(spark, score_path)
-    checked = S.validate_records(S.split_records(S.flag_headers(lines), [*S.KEYS, "is_header"])).checkpoint()
+def audit_and_report(flagged: DataFrame, report_target: str) -> DataFrame:
+    """Audit every load of lines with ``is_header``, write each load's report, return the figures."""
+    checkpoint_root(flagged.sparkSession)
+    checked = S.validate_records(S.split_records(flagged, [*S.KEYS, "is_header"])).checkpoint()
     figures = S.audit_figures(checked).checkpoint()
     failures = checked.where(~F.col("is_header") & ~F.col("is_valid")).select(
         *S.LOAD, F.col("line").alias("record"), "rules_failed"
@@ -69,6 +70,17 @@ def run_audit_job(spark: SparkSession, score_path: str, report_target: str) -> D
     return figures
 
 
+def run_audit_job(spark: SparkSession, score_path: str, report_target: str) -> DataFrame:
+    """Audit every load of a stored score feed."""
+    return audit_and_report(S.flag_headers(T.read_feed(spark, score_path)), report_target)
+
+
+def run_text_audit_job(spark: SparkSession, text_path: str, report_target: str) -> DataFrame:
+    """Audit raw score text files (see ``read_text_lines`` for their folders)."""
+    lines = T.read_text_lines(spark, text_path)
+    return audit_and_report(S.flag_headers(lines, S.text_headers(lines)), report_target)
+
+
 def audit_score_feed(spark: SparkSession, base: str) -> DataFrame:
     """Per-load record count, IMEI uniqueness, valid count, failures and verdict."""
     out = work_dir(spark, "audit")
@@ -164,34 +176,37 @@ DEVICE_SCORE_SCHEMA = (
 )
 
 
-def merge_device_scores(current: DataFrame, new_records: DataFrame) -> DataFrame:
-    """Merge validated records into a device-score table keyed by IMEI.
+# Buckets of the device-score table; a stored table keeps the number it was made with.
+SCORE_BUCKETS = 64
+
+
+def merge_device_scores(new_records: DataFrame, target: str) -> DataFrame:
+    """Merge validated records into the device-score table at ``target``, one row per IMEI.
 
     A row is replaced only by a later record in (loaded_at, file_id, line_no)
     order, so merging loads in any order, one at a time or all at once, ends
-    in the same table.
+    in the same table.  The table is partitioned by a hash of the IMEI, and
+    only the partitions that receive records are rewritten.
     """
-    incoming = latest_device_scores(new_records)
-    return latest_device_scores(current.unionByName(incoming))
-
-
-def run_device_score_merge(spark: SparkSession, score_path: str, current_target: str | None, new_target: str) -> DataFrame:
-    """Merge a score feed into the device-score table at ``current_target``, writing ``new_target``."""
-    lines = T.read_feed(spark, score_path)
-    new = validated(lines)
-    current = (
-        spark.read.schema(DEVICE_SCORE_SCHEMA).parquet(current_target)
-        if current_target
-        else spark.createDataFrame([], DEVICE_SCORE_SCHEMA)
-    )
-    merge_device_scores(current, new).write.mode("overwrite").parquet(new_target)
-    return spark.read.schema(DEVICE_SCORE_SCHEMA).parquet(new_target)
+    spark = new_records.sparkSession
+    incoming = stored(latest_device_scores(new_records).withColumn("bucket", score_bucket()), "new-scores")
+    current = sinks.read_existing(spark, target, f"{DEVICE_SCORE_SCHEMA}, bucket int")
+    if current is not None:
+        buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        both = current.where(F.col("bucket").isin(*buckets)).unionByName(incoming)
+        # A table cannot be overwritten from a read of itself.
+        incoming = stored(latest_device_scores(both).withColumn("bucket", score_bucket()), "merged-scores")
+    sinks.write_partitioned(incoming, target, "bucket", "overwrite")
+    return sinks.read_table(spark, target, f"{DEVICE_SCORE_SCHEMA}, bucket int").drop("bucket")
+
+
+def score_bucket() -> Column:
+    return F.pmod(F.xxhash64("imei"), F.lit(SCORE_BUCKETS)).cast("int")
 
 
 def upsert_device_scores(spark: SparkSession, base: str) -> DataFrame:
     """The current score record of every device after merging every load."""
-    out = work_dir(spark, "device_scores")
-    return run_device_score_merge(spark, T.table_path(base, "score_lines"), None, f"{out}/device_scores")
+    return merge_device_scores(validated(score_lines(spark, base)), f"{work_dir(spark, 'device_scores')}/table")
 
 
 def device_score_history(validated_records: DataFrame) -> DataFrame:
@@ -217,3 +232,39 @@ def device_score_history(validated_records: DataFrame) -> DataFrame:
 def device_scores_history(spark: SparkSession, base: str) -> DataFrame:
     """The full history of every device's score records with validity periods."""
     return device_score_history(validated(score_lines(spark, base)))
+
+
+def score_roster_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Devices that join or leave the score feed from one score date to the next.
+
+    A device has at most one roster row per score date, so its window is as
+    short as the list of dates.
+    """
+    imei = V.jtrim("imei")
+    roster = (
+        score_records(spark, base)
+        .select(V.month_day_year_date("score_date").alias("score_date"), imei.alias("imei"))
+        .where(F.col("score_date").isNotNull() & F.col("imei").rlike(r"\A[0-9]{15}\z"))
+        .distinct()
+    )
+    by_date = Window.orderBy("score_date")
+    dates = roster.select("score_date").distinct().select(
+        "score_date",
+        F.lag("score_date").over(by_date).alias("previous_date"),
+        F.lead("score_date").over(by_date).alias("next_date"),
+    )
+    of_device = Window.partitionBy("imei").orderBy("score_date")
+    seen = roster.join(dates, "score_date").select(
+        "*",
+        F.lag("score_date").over(of_device).alias("seen_before"),
+        F.lead("score_date").over(of_device).alias("seen_after"),
+    )
+    joined = F.col("previous_date").isNotNull() & ~F.col("seen_before").eqNullSafe(F.col("previous_date"))
+    left = F.col("next_date").isNotNull() & ~F.col("seen_after").eqNullSafe(F.col("next_date"))
+    changes = F.array(
+        F.when(joined, F.struct("score_date", F.lit("joined").alias("change"), "previous_date")),
+        F.when(left, F.struct(F.col("next_date").alias("score_date"), F.lit("left").alias("change"),
+                              F.col("score_date").alias("previous_date"))),
+    )
+    found = seen.select("imei", F.explode(changes).alias("c")).where(F.col("c").isNotNull())
+    return found.select("c.score_date", "imei", "c.change", "c.previous_date")

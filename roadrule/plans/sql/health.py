@@ -51,6 +51,31 @@ FROM (SELECT {_KEYS}, CASE WHEN regexp_full_match({_HEAD}, '[0-9]{{4}}-[0-9]{{2}
 JOIN feed_files m USING (file_id)
 WHERE j.point_time IS NOT NULL AND (epoch_us(m.arrived_at) - epoch_us(j.point_time)) / 3600e6 > 48"""
 
+PROVIDER_LATENESS = f"""
+SELECT provider, CAST(point_time AS DATE) AS point_date, count(*) AS points,
+  count(*) FILTER (arrived_at > point_time + INTERVAL 48 HOUR) AS late_points,
+  count(*) FILTER (arrived_at > point_time + INTERVAL 48 HOUR) / count(*) AS late_share
+FROM (SELECT DISTINCT {_KEYS}, CASE WHEN regexp_full_match({_HEAD}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        THEN try_strptime({_HEAD}, '%Y-%m-%d %H:%M:%S') END AS point_time
+      FROM journey_lines j
+      WHERE loaded_at = (SELECT min(loaded_at) FROM journey_lines f WHERE f.file_id = j.file_id)) p
+JOIN feed_files USING (file_id)
+WHERE point_time > TIMESTAMP '2013-01-01 00:00:00' AND point_time < TIMESTAMP '2024-04-01 00:00:00'
+GROUP BY ALL"""
+
+_SLOTS = ["data_set", "enable", "error_description", "operator_one", "value_one", "value_two", "rule_type", "severity"]
+_CHANGES = ", ".join(
+    f"CASE WHEN coalesce(d.{s}, '') <> coalesce(p.{s}, '') THEN '{s}' END" for s in _SLOTS
+)
+RULE_VERSIONS = f"""
+WITH v AS (SELECT *, coalesce(field_one, '') AS field, CAST(row_number() OVER (
+    PARTITION BY rule_order, coalesce(field_one, '') ORDER BY indexed_at, doc_id) AS INTEGER) AS version FROM rule_log)
+SELECT d.doc_id, d.rule_order, d.field AS field_one, d.version, d.indexed_at, n.indexed_at AS replaced_at,
+  CASE WHEN d.version > 1 THEN [x FOR x IN [{_CHANGES}] IF x IS NOT NULL] END AS changed_slots
+FROM v d
+LEFT JOIN v p ON p.rule_order IS NOT DISTINCT FROM d.rule_order AND p.field = d.field AND p.version = d.version - 1
+LEFT JOIN v n ON n.rule_order IS NOT DISTINCT FROM d.rule_order AND n.field = d.field AND n.version = d.version + 1"""
+
 JOURNEY_DATE_MISMATCH = f"""
 SELECT {_KEYS}, string_split(line, ',')[25] AS journey_date, {_jv(18)} AS journey_start_date
 FROM journey_lines
@@ -163,6 +188,8 @@ SELECT device_id, journey_id, gap_start, gap_end, (epoch(gap_end) - epoch(gap_st
 FROM seq WHERE gap_end IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 60.0 > 30"""
 
 SQL = {
+    "provider_lateness": PROVIDER_LATENESS,
+    "rule_versions": RULE_VERSIONS,
     "journey_gaps": JOURNEY_GAPS,
     "manifest_reconciliation": MANIFEST_RECONCILIATION,
     "redelivered_files": REDELIVERED_FILES,

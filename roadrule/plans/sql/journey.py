@@ -232,7 +232,15 @@ WHERE s.destination = 'quarantine'
 GROUP BY m.provider, s.journey_date"""
 )
 
+FAILING_VALUES = (
+    "WITH " + scored_ctes().replace("r.pos, r.descr, r.sev, r.kind", "r.doc_id, r.pos, r.descr, r.sev, r.kind")
+    .replace("SELECT r.rid, r.pos, r.descr, r.sev,", "SELECT r.rid, r.doc_id, r.val, r.pos, r.descr, r.sev,")
+    .replace("AS pos,", "AS pos, doc_id,")
+    + "\nSELECT doc_id, val AS value, count(*) AS lines FROM ev WHERE NOT ok GROUP BY ALL"
+)
+
 SQL = {
+    "failing_values": FAILING_VALUES,
     "quarantine_backlog": QUARANTINE_BACKLOG,
     "rule_coverage": RULE_COVERAGE,
     "stream_quarantine_rate_by_hour": QUARANTINE_RATE_BY_HOUR,

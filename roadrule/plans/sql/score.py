@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrule.plans.sql.common import INT, INT32, IS_INT, f
+from roadrule.plans.sql.common import INT, INT32, IS_INT, TRIM, f
 
 _KEYS = "file_id, line_no, loaded_at"
 COLUMNS = [
@@ -161,7 +161,24 @@ def _failures(column: str, fails: str) -> str:
     return f"WITH {ALL_ROWS}\nSELECT {_KEYS}, {column} AS value FROM records WHERE {fails}"
 
 
+_SCORE_DAY = "split_part(score_date, ' ', 1)"
+ROSTER_CHANGES = f"""WITH {ALL_ROWS},
+roster AS (
+  SELECT DISTINCT CAST(try_strptime({_SCORE_DAY}, '%m/%d/%Y') AS DATE) AS day, {f(TRIM, 'imei')} AS imei
+  FROM records
+  WHERE regexp_full_match({_SCORE_DAY}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+    AND try_strptime({_SCORE_DAY}, '%m/%d/%Y') IS NOT NULL AND regexp_full_match({f(TRIM, 'imei')}, '[0-9]{{15}}')),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS previous FROM (SELECT DISTINCT day FROM roster))
+SELECT d.day AS score_date, r.imei, 'joined' AS change, d.previous AS previous_date
+FROM days d JOIN roster r ON r.day = d.day
+WHERE d.previous IS NOT NULL AND NOT EXISTS (SELECT 1 FROM roster o WHERE o.imei = r.imei AND o.day = d.previous)
+UNION ALL
+SELECT d.day, r.imei, 'left', d.previous
+FROM days d JOIN roster r ON r.day = d.previous
+WHERE NOT EXISTS (SELECT 1 FROM roster o WHERE o.imei = r.imei AND o.day = d.day)"""
+
 SQL = {
+    "score_roster_changes": ROSTER_CHANGES,
     "score_records": SCORE_RECORDS,
     "validate_score_records": VALIDATE_RECORDS,
     "audit_score_feed": AUDIT_LOADS,

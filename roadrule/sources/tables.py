@@ -61,14 +61,20 @@ def read_rule_docs(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as a line table: one row per line, keyed by file and load.
 
-    Line numbers are not recoverable from a distributed text scan, so
-    ``line_no`` is NULL; ``file_id`` is a stable hash of the file path and
-    ``loaded_at`` the read time.
+    A line ends at a carriage return, a line feed or the pair.  ``file_id``
+    and ``loaded_at`` come from folders of these names
+    (``file_id=7/loaded_at=.../``, one file in each), else from a hash of the
+    file's path and its modification time.  A distributed scan does not count
+    lines, so ``line_no`` is NULL; ``place`` orders the lines of a file.
     """
-    df = spark.read.text(path).withColumn("_path", F.input_file_name())
-    return df.select(
-        F.xxhash64("_path").alias("file_id"),
+    text = spark.read.text(path)
+    file_id = F.col("file_id") if "file_id" in text.columns else F.xxhash64("_metadata.file_path")
+    loaded_at = F.col("loaded_at" if "loaded_at" in text.columns else "_metadata.file_modification_time")
+    return text.select(
+        file_id.cast("bigint").alias("file_id"),
         F.lit(None).cast("int").alias("line_no"),
-        F.current_timestamp().alias("loaded_at"),
+        loaded_at.cast("timestamp").alias("loaded_at"),
         F.col("value").alias("line"),
+        # One task reads a block of a file from front to back.
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("place"),
     )

@@ -1,4 +1,4 @@
-"""Streaming and incremental jobs over the journey and score feeds.
+"""Streaming jobs over the journey and score feeds.
 
 Each job reads its feed as a stream of Parquet files (a folder, or a glob
 such as ``<base>/journey_lines.parquet*`` for a one-file table) and runs
@@ -24,23 +24,12 @@ def feed_glob(base: str, name: str) -> str:
     return T.table_path(base, name) + "*"
 
 
-def ingest_new_files(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest every journey load not yet ingested; routing of all ingested rows."""
-    layout = SJ.IngestLayout(work_dir(spark, "incremental_ingest"))
-    return SJ.run_ingest_until_caught_up(
-        spark, feed_glob(base, "journey_lines"), stored_rules(spark, base), JOURNEY_AS_OF, layout
-    )
-
-
 def stream_ingest_journeys(spark: SparkSession, base: str) -> DataFrame:
     """Streamed journey ingest into clean and quarantine tables; routing once caught up."""
     layout = SJ.IngestLayout(work_dir(spark, "stream_ingest"))
-    lines = SJ.feed_stream(spark, feed_glob(base, "journey_lines"))
-    rules = stored_rules(spark, base)
-    SJ.start_scoring(lines, rules, RT.as_of_literal(JOURNEY_AS_OF), layout).awaitTermination()
-    for q in SJ.start_routing(spark, layout):
-        q.awaitTermination()
-    return SJ.routing_of(spark, layout)
+    return SJ.run_ingest_until_caught_up(
+        spark, feed_glob(base, "journey_lines"), stored_rules(spark, base), JOURNEY_AS_OF, layout
+    )
 
 
 def stream_quarantine_rate_by_hour(spark: SparkSession, base: str) -> DataFrame:

@@ -145,7 +145,9 @@ def start_quarantine_rate_by_hour(
 ) -> StreamingQuery:
     """Running rows and quarantined rows per hour of loading."""
     scored = RT.score_journeys(lines, rules, as_of)
-    counts = scored.groupBy(F.date_trunc("hour", "loaded_at").alias("hour_start")).agg(
+    # Whole hours of UTC, whatever the session's zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("loaded_at") / F.lit(3_600_000_000)) * 3600)
+    counts = scored.groupBy(hour.alias("hour_start")).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("destination") == RT.QUARANTINE).alias("quarantined_rows"),
     )

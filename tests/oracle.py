@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "journey_lines", "score_lines", "feed_files", "rule_store", "rule_docs",
+    "journey_lines", "score_lines", "feed_files", "rule_store", "rule_docs", "rule_log",
 ]
 
 

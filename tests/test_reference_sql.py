@@ -18,6 +18,7 @@ from roadrule.plans.sql import reference_sql
 MODULES = [
     "roadrule.plans.journey_checks",
     "roadrule.plans.score_checks",
+    "roadrule.plans.incremental",
     "roadrule.plans.ingest",
     "roadrule.plans.score_audit",
     "roadrule.plans.feed_health",

@@ -44,9 +44,9 @@ def test_first_load_rerun_is_idempotent(spark, scratch):
     lines = I.first_loads(_lines(spark))
     rules = I.stored_rules(spark, BASE)
     clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
-    I.ingest(lines, rules, clean, quarantine, JOURNEY_AS_OF, mode="overwrite")
+    I.ingest(lines, rules, clean, quarantine, JOURNEY_AS_OF, replace=True)
     first = sorted(_read(spark, clean, RT.CLEAN_SCHEMA).collect())
-    I.ingest(lines, rules, clean, quarantine, JOURNEY_AS_OF, mode="overwrite")
+    I.ingest(lines, rules, clean, quarantine, JOURNEY_AS_OF, replace=True)
     assert sorted(_read(spark, clean, RT.CLEAN_SCHEMA).collect()) == first
     assert _read(spark, clean, RT.CLEAN_SCHEMA).count() + _read(spark, quarantine, RT.QUARANTINE_SCHEMA).count() == lines.count()
 
@@ -69,7 +69,7 @@ def test_promotion_moves_rows_once(spark, scratch):
     I.ingest(lines, before, clean, quarantine, JOURNEY_AS_OF)
     q0 = _read(spark, quarantine, RT.QUARANTINE_SCHEMA).count()
     c0 = _read(spark, clean, RT.CLEAN_SCHEMA).count()
-    promoted = RA.promote(lines, before, after, JOURNEY_AS_OF, clean, quarantine, f"{scratch}/staging").count()
+    promoted = RA.promote(lines, before, after, JOURNEY_AS_OF, clean, quarantine).count()
     assert _read(spark, quarantine, RT.QUARANTINE_SCHEMA).count() == q0 - promoted
     assert _read(spark, clean, RT.CLEAN_SCHEMA).count() == c0 + promoted
 
@@ -93,7 +93,7 @@ def test_promotion_finds_lines_stored_before_a_rule_was_reworded(spark, scratch)
     I.ingest(lines, before, clean, quarantine, JOURNEY_AS_OF)
     stored = _read(spark, quarantine, RT.QUARANTINE_SCHEMA).count()
     reworded = [dataclasses.replace(r, error_description=f"{r.error_description}, reworded") for r in before]
-    promoted = RA.promote(lines, reworded, after, JOURNEY_AS_OF, clean, quarantine, f"{scratch}/staging").count()
+    promoted = RA.promote(lines, reworded, after, JOURNEY_AS_OF, clean, quarantine).count()
     assert promoted > 0 and _read(spark, quarantine, RT.QUARANTINE_SCHEMA).count() == stored - promoted
 
 
@@ -143,7 +143,7 @@ def test_promotion_empties_a_date(spark, scratch):
     after = [before[1]]
     clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
     I.ingest(lines, before, clean, quarantine, "2018-06-15 00:00:00")
-    promoted = RA.promote(lines, before, after, "2018-06-15 00:00:00", clean, quarantine, f"{scratch}/staging")
+    promoted = RA.promote(lines, before, after, "2018-06-15 00:00:00", clean, quarantine)
     assert [r.line_no for r in promoted.collect()] == [2]
     q = _read(spark, quarantine, RT.QUARANTINE_SCHEMA).collect()
     assert [r.journey_id for r in q] == [""]
@@ -171,8 +171,7 @@ def test_reingest_clears_a_date_that_moves_table(spark, scratch):
     clean, quarantine = f"{scratch}/clean", f"{scratch}/quarantine"
     I.ingest(lines, lenient, clean, quarantine, JOURNEY_AS_OF)
     for _ in range(2):
-        I.reingest(lines, strict, "2024-02-01", "2024-02-29", clean, quarantine, JOURNEY_AS_OF,
-                   staging=f"{scratch}/staging")
+        I.reingest(lines, strict, "2024-02-01", "2024-02-29", clean, quarantine, JOURNEY_AS_OF)
     c = [r.journey_date for r in _read(spark, clean, RT.CLEAN_SCHEMA).collect()]
     q = [r.journey_date for r in _read(spark, quarantine, RT.QUARANTINE_SCHEMA).collect()]
     assert c == ["2024-03-03"] and q == ["2024-02-03"]
