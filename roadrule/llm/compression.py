@@ -22,10 +22,15 @@ CHUNK_BYTES = 2048
 
 # Allowed ratios of size to compressed size, by size in bytes.  Short texts
 # hardly compress; long ones find more to refer back to.
-DOCUMENT_BANDS = ((0, 0.5, 2.5), (300, 1.1, 3.0), (3_000, 1.3, 4.0), (30_000, 1.4, 5.0))
+DOCUMENT_BANDS = ((0, 0.5, 2.5), (300, 1.0, 3.0), (3_000, 1.3, 4.0), (30_000, 1.4, 5.0))
 # The median over fixed chunks catches long texts that repeat only nearby, or
 # whose readable part hides long stretches of noise.
 CHUNK_BAND = (1.1, 3.5)
+# Random ASCII letters reach a ratio of 1.03 at 150 bytes and 1.36 at most; prose
+# in ASCII lies above these limits between the two.  Below 150 bytes they overlap.
+ASCII_SIZES = (150, 200, 300, 500, 800, 1_300, 2_000)
+ASCII_LEAST = (1.04, 1.08, 1.16, 1.26, 1.38, 1.46, 1.5)
+ASCII = bytes(range(128))
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -42,6 +47,18 @@ def _ratio(data: bytes) -> float:
     return len(data) / len(_compressor().compress(data))
 
 
+def least_ratio(data: bytes, least: float) -> float:
+    """The lowest ratio allowed for ``data``, where ``least`` holds for text without ASCII.
+
+    Chinese prose compresses no better than random ASCII, as its bytes vary more,
+    so the stricter limit counts only by the share of ASCII bytes.
+    """
+    if len(data) < ASCII_SIZES[0]:
+        return least
+    share = 1 - len(data.translate(None, ASCII)) / len(data)
+    return least + share * (float(np.interp(len(data), ASCII_SIZES, ASCII_LEAST)) - least)
+
+
 def repeated_words(words: list[str]) -> int:
     """How many words lie in a five-word window that occurs at least twice."""
     n = len(words) - WINDOW_WORDS + 1
@@ -79,9 +96,10 @@ def compresses_well(data: bytes) -> tuple[float, float, bool]:
     else:
         # A short rest at the end would compress less for its length alone.
         inner = median(_ratio(c) for c in chunks if len(c) == CHUNK_BYTES)
-        inside = CHUNK_BAND[0] <= inner <= CHUNK_BAND[1]
+        least = median(least_ratio(c, CHUNK_BAND[0]) for c in chunks if len(c) == CHUNK_BYTES)
+        inside = least <= inner <= CHUNK_BAND[1]
     low, high = next(band[1:] for band in reversed(DOCUMENT_BANDS) if len(data) >= band[0])
-    return whole, inner, inside and low <= whole <= high
+    return whole, inner, inside and least_ratio(data, low) <= whole <= high
 
 
 def judge(text: str | None) -> tuple:

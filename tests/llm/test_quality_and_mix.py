@@ -1,3 +1,4 @@
+import base64
 import heapq
 import random
 
@@ -12,6 +13,12 @@ PROSE = (
     "By noon clouds had thinned, and far hills appeared above a pale strip of sand."
 )
 
+CHINESE = (
+    "中国的长江是亚洲最长的河流，发源于青藏高原，\n流经十一个省级行政区，最后在上海附近注入东海。\n沿岸居住着数亿人口，\n"
+    "农业、航运和水力发电都依赖这条大河。\n每到夏季，上游的暴雨常常引发洪水，\n因此历代政府都十分重视堤坝的修建。\n"
+    "清晨的码头上，老人提着鸟笼散步，\n孩子背着书包赶路，\n远处传来轮船低沉的汽笛声。\n渔民们也陆续放下渔网，\n转而从事旅游或养殖。"
+)
+
 
 def test_counts_match_a_plain_version(documents):
     rng = random.Random(5)
@@ -34,6 +41,16 @@ def test_noise_and_repetition_go_and_prose_stays(documents):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_random_letters_go_at_any_length_and_chinese_stays(documents):
+    # Made-up noise: base64 lines of random bytes, and words of random ASCII characters.
+    rng = random.Random(4)
+    sizes = (600, 900, 2_000, 2_900, 6_000, 20_000)
+    noise = [base64.encodebytes(rng.randbytes(n)).decode() for n in sizes]
+    noise += [" ".join("".join(chr(rng.randrange(33, 127)) for _ in range(9)) for _ in range(n // 10)) for n in sizes]
+    kept = keep_good_texts(documents([*enumerate(noise), (100, CHINESE), (101, PROSE)])).collect()
+    assert {r.doc_id for r in kept} == {100, 101}
+
+
 def test_seats_follow_the_highest_quotients(spark):
     parties = [("a", 0, 5.3, 12), ("a", 1, 90.1, 60), ("b", 0, 33.7, 200), ("c", 0, 0.2, 2), ("d", 0, 0.0, 0)]
     queue = [(-v, s, k, 0) for s, k, v, most in parties if most]
