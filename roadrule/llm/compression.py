@@ -23,9 +23,11 @@ CHUNK_BYTES = 2048
 # Allowed ratios of size to compressed size, by size in bytes.  Short texts
 # hardly compress; long ones find more to refer back to.
 DOCUMENT_BANDS = ((0, 0.5, 2.5), (300, 1.0, 3.0), (3_000, 1.3, 4.0), (30_000, 1.4, 5.0))
-# The median over fixed chunks catches long texts that repeat only nearby, or
-# whose readable part hides long stretches of noise.
-CHUNK_BAND = (1.1, 3.5)
+# Chunks catch long texts that repeat only nearby, or whose readable part hides
+# stretches of noise.  They overlap by half, so that no stretch of a chunk's
+# length escapes by lying across a border.
+CHUNK_BAND = (1.0, 3.5)
+MAX_OUTSIDE_PERCENT = 20
 # Random ASCII letters reach a ratio of 1.03 at 150 bytes and 1.36 at most; prose
 # in ASCII lies above these limits between the two.  Below 150 bytes they overlap.
 ASCII_SIZES = (150, 200, 300, 500, 800, 1_300, 2_000)
@@ -86,20 +88,30 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def bytes_outside(chunks: list[bytes], ratios: list[float]) -> int:
+    """How many bytes lie in half-overlapping chunks whose ratio is outside the band for their length."""
+    outside = end = 0
+    for i, (chunk, ratio) in enumerate(zip(chunks, ratios)):
+        if not least_ratio(chunk, CHUNK_BAND[0]) <= ratio <= CHUNK_BAND[1]:
+            start = i * (CHUNK_BYTES // 2)
+            outside += start + len(chunk) - max(start, end)
+            end = start + len(chunk)
+    return outside
+
+
 def compresses_well(data: bytes) -> tuple[float, float, bool]:
-    """Ratio of the whole, median ratio of its chunks, and whether both lie in their bands."""
+    """Ratio of the whole, median ratio of its full chunks, and whether the whole and enough chunks lie in their bands."""
     whole = _ratio(data)
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
-    if len(chunks) < 2:
-        inner = whole
-        inside = True
-    else:
-        # A short rest at the end would compress less for its length alone.
-        inner = median(_ratio(c) for c in chunks if len(c) == CHUNK_BYTES)
-        least = median(least_ratio(c, CHUNK_BAND[0]) for c in chunks if len(c) == CHUNK_BYTES)
-        inside = least <= inner <= CHUNK_BAND[1]
     low, high = next(band[1:] for band in reversed(DOCUMENT_BANDS) if len(data) >= band[0])
-    return whole, inner, inside and least_ratio(data, low) <= whole <= high
+    fits = least_ratio(data, low) <= whole <= high
+    if len(data) <= CHUNK_BYTES:
+        return whole, whole, fits
+    half = CHUNK_BYTES // 2
+    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - half, half)]
+    ratios = [_ratio(c) for c in chunks]
+    # A short rest at the end would compress less for its length alone.
+    inner = median(r for c, r in zip(chunks[::2], ratios[::2]) if len(c) == CHUNK_BYTES)
+    return whole, inner, fits and 100 * bytes_outside(chunks, ratios) <= MAX_OUTSIDE_PERCENT * len(data)
 
 
 def judge(text: str | None) -> tuple:

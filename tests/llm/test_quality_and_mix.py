@@ -51,6 +51,29 @@ def test_random_letters_go_at_any_length_and_chinese_stays(documents):
     assert {r.doc_id for r in kept} == {100, 101}
 
 
+def test_noise_goes_wherever_it_lies_in_a_text(documents):
+    # Made-up texts: invented words, with random base64 behind or between them.
+    rng = random.Random(6)
+    syllables = "ka lo min ter sa ve ru den pol ish an gre to li mor".split()
+    words = ["".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(3000)]
+
+    def clean(size):
+        return " ".join(rng.choices(words, k=size))[:size]
+
+    def noise(size):
+        return base64.encodebytes(rng.randbytes(size)).decode()[:size]
+
+    texts = [
+        clean(22_000) + "\n" + noise(18_000),
+        clean(2_048) + noise(2_047),
+        clean(1_024) + noise(2_048) + clean(1_024),
+        clean(22_000),
+        clean(2_100),
+        clean(20_000) + noise(1_500),
+    ]
+    assert {r.doc_id for r in keep_good_texts(documents(list(enumerate(texts)))).collect()} == {3, 4, 5}
+
+
 def test_seats_follow_the_highest_quotients(spark):
     parties = [("a", 0, 5.3, 12), ("a", 1, 90.1, 60), ("b", 0, 33.7, 200), ("c", 0, 0.2, 2), ("d", 0, 0.0, 0)]
     queue = [(-v, s, k, 0) for s, k, v, most in parties if most]
