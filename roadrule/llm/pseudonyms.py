@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from itertools import islice
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pandas as pd
@@ -23,7 +24,9 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 ALPHABETS = (digits, ascii_lowercase, ascii_uppercase)
 
-# Named groups say what a match may be; the checks below decide.
+# Named groups say what a match may be; the checks below decide.  Each pattern
+# searches only what the ones before it have left, so that a date or a card
+# number beside other digits is not taken for a part of something longer.
 VALUES = re.compile(
     r"""
       (?<![\w.%+-]) (?P<email> [\w.%+-]++ @ [A-Za-z0-9-]+ (?: \. [A-Za-z0-9-]+ )+ )
@@ -31,13 +34,21 @@ VALUES = re.compile(
     | \b (?P<access_key> (?: AKIA | ASIA ) [A-Z0-9]{16} ) \b
     | (?<! [\w.] ) (?P<ip> \d{1,3} (?: \. \d{1,3} ){3} ) (?! \.?\d )
     | (?<! [\w-] ) (?P<date> \d{4} - \d\d - \d\d | \d\d / \d\d / \d{4} | \d\d \. \d\d \. \d{4} ) (?! [\d-] )
-    | (?<! [\w+-] ) (?P<card> \d (?: [ -]? \d ){12,18} ) (?! [ -]? \d )
     | (?<! [\w-] ) (?P<ssn> \d{3} - \d\d - \d{4} ) (?! [\w-] )
+    """,
+    re.VERBOSE,
+)
+CARDS = re.compile(r"(?<![\w+-])(?=\d(?:[ -]?\d){12})(?P<card>\d+(?:[ -]\d+)*)")
+# Four groups of four digits are a card number with a wrong check digit, not a phone number.
+PHONES = re.compile(
+    r"""
+      (?<! \d ) \d{4} (?: [ -] \d{4} ){3} (?! \d )
     | (?<! [\w+] ) (?P<phone> (?: \+ \d{1,3} [ .-]? )? (?: \( \d{2,4} \) [ ]? | \d{2,4} [ .-] ) \d{3,4} [ .-] \d{3,4}
                      | \+ \d{8,15} ) (?! \d )
     """,
     re.VERBOSE,
 )
+GROUP = re.compile(r"\D*\d+")
 MARKS = re.compile(r"[0-9@]|AKIA|ASIA|[=:]")
 
 
@@ -96,6 +107,33 @@ def luhn_digit(number: str) -> str:
     return str(-total % 10)
 
 
+def card_spans(run: str) -> list[tuple[int, int]]:
+    """Where card numbers with a right check digit lie in a run of digit groups.
+
+    They start and end with a group.  Beside other groups, a number must be
+    written as cards are: in one piece, or in groups of three digits or more
+    with four at least in the first.  Where several overlap, the one nearest to
+    the usual 16 digits counts.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    found = []
+    for i, (start, _) in enumerate(groups):
+        number, usual = "", groups[i][1] - start > 3
+        for a, end in islice(groups, i, i + 19):
+            number += run[a:end]
+            usual = usual and end - a > 2
+            if len(number) > 19:
+                break
+            if len(number) > 12 and (usual or end - start == len(run)) and luhn_digit(number[:-1]) == number[-1]:
+                found.append((abs(len(number) - 16), start, end))
+    taken, spans = bytearray(len(run)), []
+    for _, start, end in sorted(found):
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            spans.append((start, end))
+    return sorted(spans)
+
+
 class Pseudonyms:
     """Replaces the personal values of a text; with ``back`` it restores them."""
 
@@ -134,11 +172,8 @@ class Pseudonyms:
         out[year : year + 4], out[month : month + 2], out[day : day + 2] = f"{new:%Y}", f"{new:%m}", f"{new:%d}"
         return "".join(out)
 
-    def _card(self, value: str) -> str | None:
-        number = re.sub(r"\D", "", value)
-        if luhn_digit(number[:-1]) != number[-1]:
-            return None
-        body = _spelled(number[:-1], self._permuted)
+    def _card(self, value: str) -> str:
+        body = _spelled(re.sub(r"\D", "", value)[:-1], self._permuted)
         new = iter(body + luhn_digit(body))
         return "".join(next(new) if c.isdigit() else c for c in value)
 
@@ -158,22 +193,36 @@ class Pseudonyms:
         country = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
         return country + _spelled(value[len(country) :], self._permuted)
 
+    def _search(self, pattern: re.Pattern, text: str, at: int, stop: int) -> Iterator[tuple[int, int, str, str]]:
+        """Start, end, kind and pseudonym of the values that ``pattern`` finds between two places."""
+        while match := pattern.search(text, at, stop):
+            at, kind = match.end(), match.lastgroup
+            if kind is None:
+                continue
+            first = match.start(kind)
+            spans = card_spans(match[kind]) if kind == "card" else [(0, len(match[kind]))]
+            for start, end in spans:
+                value = getattr(self, f"_{kind}")(match[kind][start:end])
+                if value is None:
+                    # The next group of digits may begin another value.
+                    at = GROUP.match(text, first).end()
+                else:
+                    yield first + start, first + end, kind, value
+
     def replace(self, text: str | None) -> tuple[str | None, dict[str, int]]:
         """The text with its values replaced, and how many of each kind there were."""
-        found: Counter[str] = Counter()
         if not text or not MARKS.search(text):
-            return text, found
-
-        def new(match: re.Match) -> str:
-            kind = match.lastgroup
-            value = getattr(self, f"_{kind}")(match[kind])
-            if value is None:
-                return match[0]
-            found[kind] += 1
-            start = match.start(kind) - match.start()
-            return match[0][:start] + value + match[0][start + len(match[kind]) :]
-
-        return VALUES.sub(new, text), found
+            return text, Counter()
+        found: list[tuple[int, int, str, str]] = []
+        for pattern in (VALUES, CARDS, PHONES):
+            starts, ends = [f[0] for f in found], [f[1] for f in found]
+            gaps = zip([0, *ends], [*starts, len(text)])
+            found = sorted([*found, *(f for at, stop in gaps for f in self._search(pattern, text, at, stop))])
+        out, at = [], 0
+        for start, end, _, value in found:
+            out += text[at:start], value
+            at = end
+        return "".join(out) + text[at:], Counter(kind for _, _, kind, _ in found)
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
