@@ -30,7 +30,7 @@ ALPHABETS = (digits, ascii_lowercase, ascii_uppercase)
 VALUES = re.compile(
     r"""
       (?<![\w.%+-]) (?P<email> [\w.%+-]++ @ [A-Za-z0-9-]+ (?: \. [A-Za-z0-9-]+ )+ )
-    | \b (?: password | passwd | pwd | secret | token | api[_-]?key ) ["']? \s* [=:] \s* ["']? (?P<secret> [^\s"',;]{6,} )
+    | (?<! [^\W_] ) (?i: password | passwd | pwd | secret | token | api[_-]?key ) ["']? \s* [=:] \s* ["']? (?P<secret> [^\s"',;]{6,} )
     | \b (?P<access_key> (?: AKIA | ASIA ) [A-Z0-9]{16} ) \b
     | (?<! [\w.] ) (?P<ip> \d{1,3} (?: \. \d{1,3} ){3} ) (?! \.?\d )
     | (?<! [\w-] ) (?P<date> \d{4} - \d\d - \d\d | \d\d / \d\d / \d{4} | \d\d \. \d\d \. \d{4} ) (?! [\d-] )
