@@ -39,15 +39,23 @@ VALUES = re.compile(
     re.VERBOSE,
 )
 CARDS = re.compile(r"(?<![\w+-])(?=\d(?:[ -]?\d){12})(?P<card>\d+(?:[ -]\d+)*)")
-# Four groups of four digits are a card number with a wrong check digit, not a phone number.
+# Sixteen digits, in one piece or by fours, are a card number with a wrong check
+# digit, and two, two and four a date that does not exist; neither is a phone number.  French and
+# North American numbers have a fixed length, others go on to the last group.
 PHONES = re.compile(
     r"""
-      (?<! \d ) \d{4} (?: [ -] \d{4} ){3} (?! \d )
-    | (?<! [\w+] ) (?P<phone> (?: \+ \d{1,3} [ .-]? )? (?: \( \d{2,4} \) [ ]? | \d{2,4} [ .-] ) \d{3,4} [ .-] \d{3,4}
-                     | \+ \d{8,15} ) (?! \d )
+      (?<! \d ) (?: \d{16,} | \d{4} (?: [ -] \d{4} ){3} | \d\d [ ./-] \d\d [ ./-] \d{4} ) (?! \d )
+    | (?<! [\w+] ) (?<! \d[./-] ) (?P<phone>
+          (?: (?: \+ | 00 ) 33 [ .-]? (?: \(0\) [ ]? )? | 0 ) [1-9] (?: [ .-]? \d\d ){4} (?! \d )
+        | (?: \+ | 00 ) 1 [ .-]? (?: \( \d{3} \) [ ]? | \d{3} [ .-]? ) \d{3} [ .-]? \d{4} (?! \d )
+        | (?: \+ | 00 ) [1-9] \d{0,14} (?! \d ) (?: [ ]? \( \d{1,5} \) [ ]? \d{1,8} (?! \d ) )?
+          (?: (?: [ ][/-][ ] | [ ./-] ) \d{1,8} (?! \d ) ){0,7}
+        | (?: 0 [1-9] \d{0,4} | \( 0 [1-9] \d{0,4} \) ) (?: (?: [ ][/-][ ] | [ ./-] ) \d{1,8} (?! \d ) ){1,7} )
+    | (?<! [\w+] ) (?P<local> (?: \( \d{2,4} \) [ ]? | \d{2,4} [ .-] ) \d{3,4} [ .-] \d{3,4} ) (?! \d )
     """,
     re.VERBOSE,
 )
+PHONE_PREFIX = re.compile(r"(?:\+|00)(?:\d{1,3}(?=[ .(/-]))?(?:[ ]?\(0\))?|\(?0|")
 GROUP = re.compile(r"\D*\d+")
 MARKS = re.compile(r"[0-9@]|AKIA|ASIA|[=:]")
 
@@ -134,6 +142,21 @@ def card_spans(run: str) -> list[tuple[int, int]]:
     return sorted(spans)
 
 
+def phone_spans(run: str) -> list[tuple[int, int]]:
+    """The longest start of a run of digit groups that has the 8 to 15 digits of a phone number, if any."""
+    size, end = -2 * run.startswith("00"), 0
+    for group in re.finditer(r"\d+", run):
+        size += len(group[0])
+        if size > 15:
+            break
+        if size > 7:
+            end = group.end()
+    return [(0, end)] if end else []
+
+
+SPANS = {"card": card_spans, "phone": phone_spans}
+
+
 class Pseudonyms:
     """Replaces the personal values of a text; with ``back`` it restores them."""
 
@@ -190,8 +213,13 @@ class Pseudonyms:
         return value[:3] not in ("000", "666") and value[0] != "9"
 
     def _phone(self, value: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
-        return country + _spelled(value[len(country) :], self._permuted)
+        prefix = PHONE_PREFIX.match(value)[0]
+        body = value[len(prefix) :]
+        zero = re.search(r"\d", body)[0] == "0"
+        # The first digit stays zero or not, as it tells how the number is read.
+        while (re.search(r"\d", body := _spelled(body, self._permuted))[0] == "0") != zero:
+            pass
+        return prefix + body
 
     def _search(self, pattern: re.Pattern, text: str, at: int, stop: int) -> Iterator[tuple[int, int, str, str]]:
         """Start, end, kind and pseudonym of the values that ``pattern`` finds between two places."""
@@ -199,15 +227,16 @@ class Pseudonyms:
             at, kind = match.end(), match.lastgroup
             if kind is None:
                 continue
-            first = match.start(kind)
-            spans = card_spans(match[kind]) if kind == "card" else [(0, len(match[kind]))]
-            for start, end in spans:
-                value = getattr(self, f"_{kind}")(match[kind][start:end])
-                if value is None:
-                    # The next group of digits may begin another value.
-                    at = GROUP.match(text, first).end()
-                else:
-                    yield first + start, first + end, kind, value
+            kind = "phone" if kind == "local" else kind
+            run, first = match[match.lastgroup], match.start(match.lastgroup)
+            spans = SPANS[kind](run) if kind in SPANS else [(0, len(run))]
+            values = [(start, end, getattr(self, f"_{kind}")(run[start:end])) for start, end in spans]
+            if kind == "phone" and spans:
+                at = first + spans[0][1]
+            elif kind != "card" and (not spans or values[0][2] is None):
+                # The next group of digits may begin another value.
+                at = GROUP.match(text, first).end()
+            yield from ((first + start, first + end, kind, v) for start, end, v in values if v is not None)
 
     def replace(self, text: str | None) -> tuple[str | None, dict[str, int]]:
         """The text with its values replaced, and how many of each kind there were."""
