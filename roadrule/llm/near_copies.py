@@ -48,7 +48,8 @@ def _close(a: str, b: str) -> Column:
     Similar sets differ in at most (100 - p) / (100 + p) of the sum of their
     sizes.  Sets that are sketched whole differ in no more bits than shingles,
     so no pair of them is missed.  Of larger sets the sketch holds a sample;
-    six standard deviations of the differences sampled are allowed.
+    ten times the square root of the differences sampled is allowed beyond them,
+    about six standard deviations.
     """
     flips = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(_LANES))
     small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
@@ -57,7 +58,7 @@ def _close(a: str, b: str) -> Column:
     share = SKETCH_SAMPLES / large
     beyond = F.least(small, F.lit(SKETCH_SAMPLES)) - share * small
     sampled = share * apart + F.greatest(beyond, F.lit(0))
-    most = sampled + 6 * F.sqrt(sampled)
+    most = sampled + 10 * F.sqrt(sampled)
     expected = SKETCH_BITS / 2 * (1 - F.exp(-2 * most / SKETCH_BITS))
     return flips <= F.when(large <= SKETCH_SAMPLES, apart + 1e-6).otherwise(expected)
 

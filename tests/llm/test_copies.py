@@ -93,3 +93,16 @@ def test_odd_sketches_tell_similar_sets_from_others(spark):
     sides = "struct<n:long,sketch:array<long>>"
     found = spark.createDataFrame(rows, f"x {sides}, y {sides}").coalesce(1).select(near._close("x", "y").alias("close"))
     assert [r.close for r in found.collect()] == want
+
+
+def test_sketches_of_large_similar_sets_stay_close_by_bad_luck_too(spark):
+    # Sets of 3,000 within 4,000 whose samples differ far more than usual.
+    rows = []
+    for seed in (15458, 16072, 16769):
+        rng = np.random.default_rng(seed)
+        large = np.unique(rng.integers(0, 2**64, 4000, dtype=np.uint64))
+        small = np.sort(rng.permutation(large)[:3000])
+        rows.append([(len(s), np.frombuffer(odd_sketch(s), np.int64).tolist()) for s in (small, large)])
+    sides = "struct<n:long,sketch:array<long>>"
+    found = spark.createDataFrame(rows, f"x {sides}, y {sides}").coalesce(1).select(near._close("x", "y").alias("close"))
+    assert [r.close for r in found.collect()] == [True] * 3
