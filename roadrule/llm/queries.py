@@ -13,10 +13,13 @@ from roadrule.llm.exact_copies import exact_copies
 from roadrule.llm.mixture import mix_sources
 from roadrule.llm.near_copies import near_copies
 from roadrule.llm.packing import pack_documents
+from roadrule.llm.periodic import periodic_runs
 from roadrule.llm.pseudonyms import pseudonymise
 from roadrule.llm.repeats import remove_repeats
+from roadrule.llm.resampling import resample
 from roadrule.llm.token_files import read_token_files, write_token_files
 from roadrule.llm.url_filter import Rule, filter_urls
+from roadrule.llm.vector_search import top_matches
 from roadrule.llm.word_pieces import count_pieces, read_pieces
 from roadrule.session import work_dir
 
@@ -84,3 +87,38 @@ def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
 def pseudonymise_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with pseudonyms in place of personal values; the environment may name the key."""
     return pseudonymise(_documents(spark, base), os.environ.get("PSEUDONYM_KEY", "change me"))
+
+
+def resample_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draws a quarter of the documents, preferring those that look like the benchmark's texts."""
+    return resample(_documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def match_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five vectors most like each vector whose id is divisible by 50, among all others."""
+    vectors = spark.read.parquet(f"{base}/embeddings.parquet")
+    return top_matches(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """``periodic_runs`` in numbers: how many, the one of most periods, and digests of runs and remaining text."""
+    found = periodic_runs(docs).select(
+        "*",
+        # Exact fractions: length / period, compared crosswise.
+        F.expr("""array_sort(runs, (a, b) -> CASE
+            WHEN a.length * b.period <> b.length * a.period THEN sign(b.length * a.period - a.length * b.period)
+            WHEN a.start <> b.start THEN sign(a.start - b.start)
+            ELSE sign(a.period - b.period) END::int)""").alias("ranked"),
+        F.concat_ws(
+            "", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+        ).alias("listed"),
+    )
+    best = F.get("ranked", 0)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[best[c].alias(c) for c in ("start", "length", "period")],
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
