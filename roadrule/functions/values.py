@@ -327,3 +327,12 @@ def iso_date(c: Column | str) -> Column:
     """Date of trimmed 'yyyy-MM-dd' text when it is a real calendar date; else NULL."""
     t = jtrim(col_of(c))
     return F.when(t.rlike(_YMD), F.try_to_date(t, "yyyy-MM-dd"))
+
+
+def point_time(c: Column | str) -> Column:
+    """When a journey point was recorded: trimmed text that begins 'yyyy-MM-dd HH:mm:ss', in UTC; else NULL."""
+    head = F.substring(jtrim(c), 1, 19)
+    return F.when(
+        head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.try_to_timestamp(F.concat(head, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
+    )

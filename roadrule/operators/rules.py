@@ -60,6 +60,7 @@ class Rule:
     rule_type: str
     severity: str
     doc_id: str | None = None
+    indexed_at: int | None = None  # when it was stored, in microseconds since 1970
 
     @property
     def kind(self) -> str:
@@ -88,6 +89,8 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
     text.  Rules are configuration: their number does not grow with the feeds.
     """
     cols = [c for c in ["doc_id", "rule_order", *SLOTS] if c in rules.columns]
+    if "indexed_at" in rules.columns:
+        cols.append(F.unix_micros("indexed_at").alias("indexed_at"))
     rows = fill_rule_defaults(rules).select(*cols).collect()
     dicts = []
     for r in rows:
@@ -102,6 +105,7 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
             position=i + 1,
             rule_order=d["rule_order"],
             doc_id=d.get("doc_id"),
+            indexed_at=d.get("indexed_at"),
             **{s: d[s] for s in SLOTS},
         )
         for i, d in enumerate(dicts)
@@ -212,21 +216,6 @@ def derived_columns(rules: list[Rule]) -> list[Column]:
     ]
 
 
-def parsed_names(rules: list[Rule]) -> list[str]:
-    """Names of ``field_columns`` and ``parsed_columns`` for ``rules``."""
-    names = [FIELD_PREFIX + n for n in fields_used(rules)]
-    for name, kinds in _needs(rules).items():
-        if kinds & _TRIMMED:
-            names.append("_t_" + name)
-        if kinds & _INTEGER:
-            names += ["_iv_" + name, "_i_" + name]
-        if "BETWEEN_FL" in kinds:
-            names.append("_d_" + name)
-        if "TIMESTAMPFORMAT" in kinds:
-            names.append("_tsp_" + name)
-    return names
-
-
 def _parsed_pass(rule: Rule, name: str, as_of: Column) -> Column:
     """Pass condition of a rule over the parsed columns of its field."""
     kind = rule.kind

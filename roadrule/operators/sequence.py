@@ -48,3 +48,23 @@ def number_within_groups(
     offsets = runs.withColumn("_seq_offset", F.coalesce(F.sum("_seq_n").over(before), F.lit(0))).drop("_seq_n")
     seq = (F.col("_seq_offset") + F.col("_seq_id") - F.col("_seq_first") + 1).cast("long")
     return tagged.join(offsets, ["_seq_group", "_seq_task"]).select(*df.columns, seq.alias(out_col))
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: dict[str, str]) -> DataFrame:
+    """Adds for each ``{column: name}`` of ``sums`` the column's sum over the group so far, the row's own value included.
+
+    ``order_cols`` must tell the rows of a group apart.  As in
+    ``number_within_groups``, even a group that holds most rows is summed by
+    many tasks: sums within each task's stretch, then those of earlier tasks on top.
+    """
+    tagged = stored(df.repartitionByRange(*group_cols, *order_cols).withColumn("_task", F.spark_partition_id()), "ranged")
+    so_far = Window.partitionBy(*group_cols, "_task").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*group_cols, "_task").agg(*[F.sum(c).alias(f"_all_{c}") for c in sums])
+    earlier = totals.select(
+        *group_cols, "_task", *[F.coalesce(F.sum(f"_all_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in sums]
+    )
+    within = tagged.select("*", *[F.sum(c).over(so_far).alias(f"_here_{c}") for c in sums])
+    return within.join(earlier, [*group_cols, "_task"]).select(
+        *df.columns, *[(F.col(f"_here_{c}") + F.col(f"_before_{c}")).alias(name) for c, name in sums.items()]
+    )

@@ -100,12 +100,7 @@ LATE_HOURS = 48
 
 
 def _point_time() -> Column:
-    """The point time of a journey line; like stored times it is in UTC, whatever the session's zone."""
-    head = F.substring(V.jtrim(J.line_field("date_time")), 1, 19)
-    return F.when(
-        head.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-        F.try_to_timestamp(F.concat(head, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
-    )
+    return V.point_time(J.line_field("date_time"))
 
 
 def late_journey_lines(spark: SparkSession, base: str) -> DataFrame:

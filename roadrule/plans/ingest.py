@@ -21,6 +21,7 @@ from roadrule.plans.journey_checks import JOURNEY_AS_OF
 from roadrule.session import stored, work_dir
 from roadrule.sources import sinks
 from roadrule.sources import tables as T
+from roadrule.sources.changes import append_once, kept
 
 
 def journey_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -48,11 +49,22 @@ def score_and_store(lines: DataFrame, rules: list[R.Rule], as_of: str | Column)
     return stored(RT.score_journeys(lines, rules, as_of_col), "scored")
 
 
-def write_tables(scored: DataFrame, clean_target: str, quarantine_target: str, replace: bool = False) -> None:
-    """Append scored lines to the clean and quarantine tables, or ``replace`` both tables."""
-    mode = "overwrite" if replace else "append"
-    for rows, target in [(RT.clean_rows(scored), clean_target), (RT.quarantine_rows(scored), quarantine_target)]:
-        sinks.write_partitioned(rows, target, "journey_date", mode, dynamic=not replace)
+def write_tables(
+    scored: DataFrame, clean_target: str, quarantine_target: str, replace: bool = False, log: str | None = None
+) -> None:
+    """Append scored lines to the clean and quarantine tables, or ``replace`` both tables.
+
+    With the ``log`` of a run, lines that a stopped attempt has appended are not appended again.
+    """
+    tables = [
+        (RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA),
+        (RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA),
+    ]
+    for i, (rows, target, schema) in enumerate(tables):
+        if log and not replace:
+            append_once(rows, target, schema, "journey_date", f"{log}/table-{i}")
+        else:
+            sinks.write_partitioned(rows, target, "journey_date", "overwrite" if replace else "append", dynamic=not replace)
 
 
 def ingest(
@@ -62,13 +74,21 @@ def ingest(
     quarantine_target: str,
     as_of: str | Column,
     replace: bool = False,
+    log: str | None = None,
 ) -> DataFrame:
     """Score, route and write one batch of journey lines; returns the routing rows.
 
     Appends to both tables, partitioned by ``journey_date``, or replaces them.
+    A run that keeps a ``log``, a folder of its own on shared storage, can be
+    stopped anywhere and started again: each line is then still stored once,
+    with the verdict that it first got.
     """
-    scored = score_and_store(lines, rules, as_of)
-    write_tables(scored, clean_target, quarantine_target, replace)
+    if log:
+        as_of_col = RT.as_of_literal(as_of) if isinstance(as_of, str) else as_of
+        scored = kept(RT.score_journeys(lines, rules, as_of_col), f"{log}/scored")
+    else:
+        scored = score_and_store(lines, rules, as_of)
+    write_tables(scored, clean_target, quarantine_target, replace, log)
     return RT.routing(scored)
 
 
@@ -79,11 +99,12 @@ def run_ingest_job(
     clean_target: str,
     quarantine_target: str,
     as_of: str,
+    log: str | None = None,
 ) -> DataFrame:
-    """The journey-ingest job over stored locations: feed, rule store, two targets."""
+    """The journey-ingest job over stored locations: feed, rule store, two targets and the run's ``log``."""
     lines = T.read_feed(spark, feed_path)
     rules = R.collect_rules(T.read_rule_store(spark, rule_store_path))
-    return ingest(lines, rules, clean_target, quarantine_target, as_of)
+    return ingest(lines, rules, clean_target, quarantine_target, as_of, log=log)
 
 
 TEXT_INGEST_COLUMNS = [
@@ -128,6 +149,7 @@ def ingest_journeys(spark: SparkSession, base: str) -> DataFrame:
         f"{out}/clean",
         f"{out}/quarantine",
         JOURNEY_AS_OF,
+        f"{out}/log",
     )
 
 
@@ -278,22 +300,30 @@ def date_texts(first: str, last: str) -> list[str]:
     return [(start + _dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
 
 
-def reingest(
-    lines: DataFrame, rules: list[R.Rule], first: str, last: str, clean_target: str, quarantine_target: str, as_of: str
+def reingest_dates(
+    lines: DataFrame, rules: list[R.Rule], dates: list[str | None], clean_target: str, quarantine_target: str, as_of: str
 ) -> DataFrame:
-    """Recompute the clean and quarantine partitions of a journey-date range.
+    """Recompute the clean and quarantine partitions of some journey dates.
 
-    Only rows whose raw journey date is exactly one of the range's texts are
-    scored; they replace the content of those dates in both tables.  Every
-    other date keeps its files, and a second run leaves the same tables.
+    Only rows whose raw journey date is exactly one of ``dates`` are scored
+    (None stands for lines with an empty or no date); they replace the content
+    of those dates in both tables.  Every other date keeps its files, and a
+    second run leaves the same tables.
     """
-    days = date_texts(first, last)
-    scored = score_and_store(lines.where(J.line_raw(J.JOURNEY_DATE_POS).isin(*days)), rules, as_of)
-    sinks.replace_partitions(RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA, "journey_date", days)
-    sinks.replace_partitions(RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA, "journey_date", days)
+    dated = lines.withColumn("_date", F.nullif(J.line_raw(J.JOURNEY_DATE_POS), F.lit("")))
+    scored = score_and_store(dated.where(sinks.in_partitions("_date", dates)), rules, as_of)
+    sinks.replace_partitions(RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA, "journey_date", dates)
+    sinks.replace_partitions(RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA, "journey_date", dates)
     return RT.routing(scored)
 
 
+def reingest(
+    lines: DataFrame, rules: list[R.Rule], first: str, last: str, clean_target: str, quarantine_target: str, as_of: str
+) -> DataFrame:
+    """``reingest_dates`` for every date from ``first`` to ``last``."""
+    return reingest_dates(lines, rules, date_texts(first, last), clean_target, quarantine_target, as_of)
+
+
 REINGEST_FIRST, REINGEST_LAST = "2024-02-01", "2024-02-29"
 
 

@@ -24,6 +24,7 @@ MODULES = [
     "roadrule.plans.feed_health",
     "roadrule.plans.quality",
     "roadrule.plans.rule_admin",
+    "roadrule.plans.trips",
     "roadrule.streaming.jobs",
 ]
 SQL = reference_sql()
