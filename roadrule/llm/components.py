@@ -30,6 +30,6 @@ def components(links: DataFrame) -> DataFrame:
         onward = hooked.select(F.col("id").alias("label"), F.col("label").alias("next"))
         jumped = hooked.join(onward, "label").select("id", F.least("label", "next").alias("component"))
         before, labels = labels, stored(jumped, "labels")
-        sums = [x.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0] for x in (before, labels)]
+        sums = [x.agg(F.sum(F.xxhash64("id", "component").cast("decimal(38,0)"))).first()[0] for x in (before, labels)]
         if sums[0] == sums[1]:
             return labels

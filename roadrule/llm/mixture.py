@@ -161,9 +161,12 @@ def mix_sources(
 def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` as the mix takes them: each whole document as often as its taken words come closest to.
 
-    Documents without words have no share in a mix and go.  Ids are taken to be unique.
+    Documents without words have no share in a mix and go.  Rows that share an
+    id, or have none, are repeated alike, by what the mix takes of all of them.
     """
-    mix = mix_sources(docs, id_col, text_col, source_col).where("taken > 0")
-    copies = mix.select(id_col, F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(copies, id_col).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(*docs.columns)
+    mix = mix_sources(docs, id_col, text_col, source_col).groupBy(F.col(id_col).alias("_id"))
+    share = mix.agg(F.sum("taken").alias("taken"), F.sum("size").alias("size")).where("taken > 0")
+    copies = share.select("_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
+    worded = docs.where(F.col(text_col).rlike(WORD))
+    repeated = worded.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)

@@ -19,6 +19,8 @@ from roadrule.session import stored
 MIN_PERCENT = 75
 # Members of a bucket that meet all others of it within one task.
 BLOCK = 1_000
+# Leaders that a bucket is compared with, one after another, before its members meet each other.
+LEADERS = 2
 _LANES = SKETCH_BITS // 64
 
 
@@ -97,20 +99,39 @@ def _sifted(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_close("x", "y")).select("a", "b")
 
 
-def _across(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, key, component`` of the members of buckets that hold more than one component."""
+    placed = members.select("id", "key").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spans = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(spans.where("low < high").select("key"), "key")
+
+
+def _led(members: DataFrame, rank: Column) -> DataFrame:
+    """Pairs of each member and its bucket's leader, the member of lowest ``rank``, if they lie in different components."""
+    leaders = members.groupBy("key").agg(F.min_by("id", rank).alias("leader"), F.min_by("component", rank).alias("led"))
+    pairs = members.join(leaders, "key").where("component != led")
+    return pairs.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+
+
+def _thinned(stars: DataFrame) -> DataFrame:
+    """Links that connect what ``stars`` connect, with one for each member ``a`` of a star.
+
+    A member keeps the link to the first of its leaders ``b``.  Its others are
+    linked to that one instead, which is the same link for many members.
+    """
+    first = stars.groupBy("a").agg(F.min("b").alias("first"))
+    others = stars.join(first, "a").where("b != first").select(F.col("first").alias("a"), "b")
+    return first.select("a", F.col("first").alias("b")).union(others.distinct())
+
+
+def _across(mixed: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of one bucket that lie in different components and have close sketches.
 
     A bucket of many members is cut into blocks; each block of left sides goes
     to a task of its own, with all right sides.
     """
-    placed = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (
-        placed.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-        .where("low < high")
-        .select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    )
-    rows = placed.join(mixed, "key").join(sketches.select("id", "n", "sketch"), "id")
+    sizes = mixed.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = mixed.join(sizes, "key").join(sketches.select("id", "n", "sketch"), "id")
     left = rows.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     right = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (
@@ -137,9 +158,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     with a component's smallest id is kept.
 
     Equal sets are merged first.  Every bucket of a MinHash band then compares
-    its members with one of them, another in each band, which connects most of
-    what belongs together.  Only pairs that still lie in different components
-    are compared one by one, so groups of copies never meet as all pairs.
+    its members with one of them, its leader.  Buckets share leaders where they
+    can, so a member of a large group is compared with few documents.  Buckets
+    that still hold several components choose other leaders and go on.  What
+    these leave is compared pair by pair, but never within a component, so
+    groups of copies never meet as all pairs.
 
     Texts that are null or without words are linked with nothing.  A null id
     has a null component and is kept.  Rows repeating an id form one node with
@@ -148,31 +171,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.select("id", _signature(F.col("text")).alias("s")).select("id", "s.*"), "signatures")
     known = signed.where("id IS NOT NULL AND n > 0")
-    first = known.groupBy("digest").agg(F.min("id").alias("first"))
+    # Stored, so that a join with a frequent digest can be split.
+    first = stored(known.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
     classes = stored(known.select("id", "digest").join(first, "digest").select("id", "first"), "classes")
 
     single = known.join(first.withColumnRenamed("first", "id"), ["digest", "id"], "left_semi")
     # A repeated row would only propose its pairs twice.
     keys = single.select("id", F.explode("bands").alias("key")).distinct()
-    # Each bucket's leader is its smallest id after a bucket-specific scramble.
-    scrambled = F.col("id").cast("long").bitwiseXOR(F.col("key"))
-    leaders = keys.groupBy("key").agg(F.min(scrambled).alias("low"), F.count("*").alias("size")).where("size > 1")
-    members = stored(
-        keys.join(leaders, "key").select("id", "key", F.col("low").bitwiseXOR(F.col("key")).alias("leader")), "buckets"
-    )
-    stars = (
-        members.where("id != leader")
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .distinct()
-    )
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    mixed = stored(keys.join(shared, "key").select("id", "key", F.col("id").alias("component")), "buckets")
+
     equal = classes.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    close = stored(_sifted(stars, single), "close")
-    links = stored(_confirmed(close, texts).union(equal), "stars")
-    labels = components(links)
-    close = stored(_across(members.select("id", "key"), labels, single), "across")
-    rest = stored(_confirmed(close, texts), "rest")
-    if not rest.isEmpty():
-        labels = components(links.union(rest))
+    links, labels = equal, None
+    for turn in range(LEADERS + 1):
+        # First the same order of leaders in all buckets, then another one in each.
+        rank = F.xxhash64("id") if turn == 0 else F.xxhash64("id", "key", F.lit(turn))
+        pairs = _sifted(_led(mixed, rank), single) if turn < LEADERS else _across(mixed, single)
+        found = stored(_confirmed(stored(pairs, "close"), texts), "confirmed")
+        if turn == 0 or not found.isEmpty():
+            links = stored(links.union(_thinned(found)), "links")
+            labels = components(links)
+            if turn < LEADERS:
+                mixed = stored(_labelled(mixed, labels), "mixed")
     return signed.select("id", "n").join(labels, "id", "left").select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),

@@ -13,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
-from itertools import islice
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pandas as pd
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 ALPHABETS = (digits, ascii_lowercase, ascii_uppercase)
+# Letters and digits that are permuted together.
+BLOCK = 256
 
 # Named groups say what a match may be; the checks below decide.  Each pattern
 # searches only what the ones before it have left, so that a date or a card
@@ -66,17 +67,19 @@ class Permutation:
     def __init__(self, key: bytes):
         self._key = key
 
-    def _round(self, size: int, n: int, half: int, bits: int) -> int:
-        data = b"%d/%d/%d" % (size, n, half)
+    def _round(self, size: int, n: int, half: int, bits: int, before: bytes) -> int:
+        data = b"%d/%d/%d" % (size, n, half) + before
         width = -(-bits // 8)
         out = b"".join(
             hashlib.blake2b(data + b"/%d" % i, key=self._key, digest_size=64).digest() for i in range(-(-width // 64))
         )
         return int.from_bytes(out[:width], "little") & ((1 << bits) - 1)
 
-    def apply(self, value: int, size: int, back: bool = False) -> int:
+    def apply(self, value: int, size: int, back: bool = False, before: bytes = b"") -> int:
         """The image of ``value``, or with ``back`` the value whose image it is.
 
+        Each ``before`` gives another permutation.
+
         The network permutes numbers of an even number of bits.  Results of
         ``size`` or more go through it again until one is small enough.
         """
@@ -88,27 +91,14 @@ class Permutation:
             left, right = value >> bits, value & mask
             for n in reversed(range(ROUNDS)) if back else range(ROUNDS):
                 if back:
-                    left, right = right ^ self._round(size, n, left, bits), left
+                    left, right = right ^ self._round(size, n, left, bits, before), left
                 else:
-                    left, right = right, left ^ self._round(size, n, right, bits)
+                    left, right = right, left ^ self._round(size, n, right, bits, before)
             value = left << bits | right
             if value < size:
                 return value
 
 
-def _spelled(text: str, permuted: Callable[[int, int], int]) -> str:
-    """``text`` with its ASCII letters and digits permuted within their kinds; others stay in place."""
-    places = [(i, a) for i, c in enumerate(text) for a in ALPHABETS if c in a]
-    value, size = 0, 1
-    for i, alphabet in places:
-        value, size = value * len(alphabet) + alphabet.index(text[i]), size * len(alphabet)
-    value, out = permuted(value, size), list(text)
-    for i, alphabet in reversed(places):
-        value, at = divmod(value, len(alphabet))
-        out[i] = alphabet[at]
-    return "".join(out)
-
-
 def luhn_digit(number: str) -> str:
     """The check digit that completes the digits of ``number``."""
     total = sum(sum(divmod(int(c) * (2 - i % 2), 10)) for i, c in enumerate(reversed(number)))
@@ -127,7 +117,7 @@ def card_spans(run: str) -> list[tuple[int, int]]:
     found = []
     for i, (start, _) in enumerate(groups):
         number, usual = "", groups[i][1] - start > 3
-        for a, end in islice(groups, i, i + 19):
+        for a, end in groups[i : i + 19]:
             number += run[a:end]
             usual = usual and end - a > 2
             if len(number) > 19:
@@ -161,18 +151,42 @@ class Pseudonyms:
     """Replaces the personal values of a text; with ``back`` it restores them."""
 
     def __init__(self, key: str, back: bool = False):
-        permutation = Permutation(hashlib.sha256(key.encode()).digest())
-        self._permuted = lambda value, size: permutation.apply(value, size, back)
+        self._permutation = Permutation(hashlib.sha256(key.encode()).digest())
+        self._back = back
+
+    def _permuted(self, value: int, size: int, before: bytes = b"") -> int:
+        return self._permutation.apply(value, size, self._back, before)
+
+    def _spelled(self, text: str) -> str:
+        """``text`` with its ASCII letters and digits permuted within their kinds; others stay in place.
+
+        Long texts are permuted block by block, each in a way that depends on
+        the pseudonyms of the blocks before it.
+        """
+        places = [(i, a) for i, c in enumerate(text) for a in ALPHABETS if c in a]
+        out, before = list(text), b""
+        for at in range(0, len(places), BLOCK):
+            block = places[at : at + BLOCK]
+            value, size = 0, 1
+            for i, alphabet in block:
+                value, size = value * len(alphabet) + alphabet.index(text[i]), size * len(alphabet)
+            value = self._permuted(value, size, before)
+            for i, alphabet in reversed(block):
+                value, place = divmod(value, len(alphabet))
+                out[i] = alphabet[place]
+            coded = text if self._back else out
+            before = hashlib.blake2b(before + "".join(coded[i] for i, _ in block).encode(), digest_size=16).digest()
+        return "".join(out)
 
     def _email(self, value: str) -> str:
         name, domain = value.split("@")
-        return f"{_spelled(name, self._permuted)}@{domain}"
+        return f"{self._spelled(name)}@{domain}"
 
     def _secret(self, value: str) -> str:
-        return _spelled(value, self._permuted)
+        return self._spelled(value)
 
     def _access_key(self, value: str) -> str:
-        return value[:4] + _spelled(value[4:], self._permuted)
+        return value[:4] + self._spelled(value[4:])
 
     def _ip(self, value: str) -> str | None:
         parts = [int(x) for x in value.split(".")]
@@ -196,7 +210,7 @@ class Pseudonyms:
         return "".join(out)
 
     def _card(self, value: str) -> str:
-        body = _spelled(re.sub(r"\D", "", value)[:-1], self._permuted)
+        body = self._spelled(re.sub(r"\D", "", value)[:-1])
         new = iter(body + luhn_digit(body))
         return "".join(next(new) if c.isdigit() else c for c in value)
 
@@ -204,7 +218,7 @@ class Pseudonyms:
         if not self._issued(value):
             return None
         # Going on past numbers that are never issued permutes the others among themselves.
-        while not self._issued(value := _spelled(value, self._permuted)):
+        while not self._issued(value := self._spelled(value)):
             pass
         return value
 
@@ -217,7 +231,7 @@ class Pseudonyms:
         body = value[len(prefix) :]
         zero = re.search(r"\d", body)[0] == "0"
         # The first digit stays zero or not, as it tells how the number is read.
-        while (re.search(r"\d", body := _spelled(body, self._permuted))[0] == "0") != zero:
+        while (re.search(r"\d", body := self._spelled(body))[0] == "0") != zero:
             pass
         return prefix + body
 

@@ -71,7 +71,9 @@ def pack_all_documents(spark: SparkSession, base: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur elsewhere too."""
     found = remove_repeats(_documents(spark, base))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut may leave part of a character.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def count_word_pieces(spark: SparkSession, base: str) -> DataFrame:
@@ -85,8 +87,8 @@ def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pseudonymise_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with pseudonyms in place of personal values; the environment may name the key."""
-    return pseudonymise(_documents(spark, base), os.environ.get("PSEUDONYM_KEY", "change me"))
+    """Every document with pseudonyms in place of personal values, by the secret key in PSEUDONYM_KEY."""
+    return pseudonymise(_documents(spark, base), os.environ["PSEUDONYM_KEY"])
 
 
 def resample_documents(spark: SparkSession, base: str) -> DataFrame:

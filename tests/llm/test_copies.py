@@ -58,8 +58,26 @@ def test_near_copies_match_all_pairs(documents):
     assert {r.doc_id for r in left.collect()} == {d for d, (_, _, kept) in found.items() if kept}
 
 
+def test_documents_may_have_text_ids(documents):
+    rows = copied_texts(4)
+    name = {i: f"doc-{i:03d}" for i, _ in rows}
+    docs = documents(rows).withColumn("doc_id", F.format_string("doc-%03d", "doc_id"))
+    found = {r[0]: tuple(r)[1:] for r in near_copies(docs).collect()}
+    assert found == {name[i]: (n, name[c], kept) for i, (n, c, kept) in brute.near_copies(rows).items()}
+
+
+def test_a_large_group_has_few_links(documents, monkeypatch):
+    rng, linked = random.Random(6), []
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(edited(rng, words, 1))) for i in range(1500)]
+    monkeypatch.setattr(near, "components", lambda links: linked.append(links.count()) or components(links))
+    assert {r.component_id for r in near_copies(documents(rows)).collect()} == {0}
+    assert max(linked) < 1.4 * len(rows)
+
+
 def test_large_buckets_are_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 3)
+    monkeypatch.setattr(near, "LEADERS", 1)
     rows = copied_texts(8)
     assert {r[0]: tuple(r)[1:] for r in near_copies(documents(rows)).collect()} == brute.near_copies(rows)
 
