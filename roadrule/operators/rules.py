@@ -271,7 +271,10 @@ def score_expr(rules: list[Rule], oks: list[Column], extra: Column | None = None
         terms.append(F.when(extra, 1).otherwise(0))
     if not terms:
         return F.lit(0)
-    return reduce(lambda a, b: a + b, terms).cast("int")
+    # Added up in pairs: with thousands of rules a running sum would nest too deep.
+    while len(terms) > 1:
+        terms = [reduce(lambda a, b: a + b, terms[i : i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0].cast("int")
 
 
 def messages_expr(rules: list[Rule], oks: list[Column], extra: Column | None = None) -> Column:

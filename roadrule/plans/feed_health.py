@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadrule.functions import checks as C
 from roadrule.functions import values as V
 from roadrule.operators import journey as J
+from roadrule.operators import misspellings as M
 from roadrule.operators import routing as RT
 from roadrule.operators import score_feed as S
 from roadrule.operators.sequence import number_within_groups
@@ -250,3 +251,19 @@ def journey_gaps(spark: SparkSession, base: str) -> DataFrame:
     pairs = numbered.join(nxt, [*key, "_pos"]).select(*key, F.col("t").alias("gap_start"), "gap_end")
     minutes = (F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) / F.lit(60.0)
     return pairs.withColumn("gap_minutes", minutes).where(F.col("gap_minutes") > GAP_MINUTES)
+
+
+def mistyped_identifiers(spark: SparkSession, base: str) -> DataFrame:
+    """Unknown device and vehicle identifiers with the scored ones that they probably misspell."""
+    pairs = _lines(spark, base, "journey_lines").groupBy(
+        V.jtrim(J.line_field("device_id")).alias("IMEI"), V.jtrim(J.line_field("vehicle_identifier")).alias("VIN")
+    ).agg(F.count("*").alias("lines"))
+    scored = S.score_records(_lines(spark, base, "score_lines")).select(
+        V.jtrim("imei").alias("IMEI"), V.jtrim("vin").alias("VIN")
+    ).distinct()
+    seen, known = [], []
+    for kind, other, valid in (("IMEI", "VIN", C.imei), ("VIN", "IMEI", C.vin)):
+        own = F.lit(kind).alias("kind")
+        seen.append(pairs.select(own, F.col(kind).alias("value"), F.col(other).alias("other"), "lines"))
+        known.append(scored.where(valid(kind)).select(own, F.col(kind).alias("known_value"), F.col(other).alias("other")))
+    return M.misspellings(seen[0].union(seen[1]), known[0].union(known[1]))

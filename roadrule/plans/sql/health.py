@@ -187,6 +187,26 @@ seq AS (
 SELECT device_id, journey_id, gap_start, gap_end, (epoch(gap_end) - epoch(gap_start)) / 60.0 AS gap_minutes
 FROM seq WHERE gap_end IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 60.0 > 30"""
 
+_FOLDED = "translate({x}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+MISTYPED_IDENTIFIERS = f"""WITH {ALL_ROWS},
+scored AS (SELECT DISTINCT {f(TRIM, 'imei')} AS imei, {f(TRIM, 'vin')} AS vin FROM records),
+known AS (
+  SELECT 'IMEI' AS kind, imei AS known_value, vin AS other FROM scored WHERE regexp_full_match(imei, '[0-9]{{15}}')
+  UNION ALL SELECT 'VIN', vin, imei FROM scored WHERE regexp_full_match(vin, '[A-Z0-9]{{17}}')),
+pairs AS (SELECT {f(TRIM, _jv(19))} AS device, {f(TRIM, _jv(20))} AS vehicle FROM journey_lines),
+seen AS (
+  SELECT 'IMEI' AS kind, device AS value, vehicle AS other FROM pairs WHERE device <> ''
+  UNION ALL SELECT 'VIN', vehicle, device FROM pairs WHERE vehicle <> ''),
+near AS (
+  SELECT kind, value, known_value, CASE WHEN {f(_FOLDED, 'value')} = known_value THEN 0 ELSE 1 END AS distance
+  FROM (SELECT DISTINCT kind, value FROM seen) s JOIN (SELECT DISTINCT kind, known_value FROM known) k USING (kind)
+  WHERE damerau_levenshtein({f(_FOLDED, 'value')}, known_value) <= 1
+    AND NOT EXISTS (SELECT 1 FROM known x WHERE x.kind = s.kind AND x.known_value = s.value))
+SELECT n.kind, n.value, n.known_value, n.distance, count(*) AS lines,
+  count(*) FILTER (s.other <> '' AND EXISTS (
+    SELECT 1 FROM known k WHERE k.kind = n.kind AND k.known_value = n.known_value AND k.other = s.other)) AS paired_lines
+FROM near n JOIN seen s USING (kind, value) GROUP BY ALL"""
+
 SQL = {
     "provider_lateness": PROVIDER_LATENESS,
     "rule_versions": RULE_VERSIONS,
@@ -203,6 +223,7 @@ SQL = {
     "score_vin_mismatch": SCORE_VIN_MISMATCH,
     "score_devices_without_journeys": SCORED_WITHOUT_JOURNEYS,
     "journey_devices_without_scores": JOURNEYS_WITHOUT_SCORES,
+    "mistyped_identifiers": MISTYPED_IDENTIFIERS,
     "lint_rules": LINT_RULES,
     "duplicate_rules": DUPLICATE_RULES,
     "publish_rules": PUBLISHED_RULES,
