@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrule.plans.sql.common import field_case, rule_check, scored_ctes
+from roadrule.plans.sql.common import PUBLISHED_RULES, field_case, rule_check, scored_ctes
 
 # The audit instant of a line's first verdict is its own load time.
 _CHECK_AT_LOAD = rule_check("r.val", "load").replace("TIMESTAMP 'load'", "r.loaded_at")
@@ -23,4 +23,15 @@ SELECT file_id, line_no, loaded_at, destination_at_load, destination AS destinat
   rules_failed AS rules_failed_now, journey_date
 FROM verdicts WHERE destination_at_load <> destination"""
 
-SQL = {"find_stale_verdicts": STALE_VERDICTS}
+_SLOTS = [
+    "data_set", "enable", "error_description", "field_one", "operator_one", "value_one", "value_two", "rule_type", "severity"
+]
+_RULE = "rule_order, " + ", ".join(f"coalesce({s}, '') AS {s}" for s in _SLOTS)
+RULE_SYNC = f"""
+SELECT CASE WHEN max(old) = 0 THEN 'add' WHEN max(new) = 0 THEN 'remove' ELSE 'keep' END AS action,
+  rule_order, {", ".join(_SLOTS)}, CAST(sum(old) AS BIGINT) AS stored
+FROM (SELECT {_RULE}, 1 AS old, 0 AS new FROM rule_store
+      UNION ALL SELECT {_RULE}, 0, 1 FROM ({PUBLISHED_RULES}))
+GROUP BY ALL"""
+
+SQL = {"sync_rules": RULE_SYNC, "find_stale_verdicts": STALE_VERDICTS}
