@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadrule.functions import checks as C
 from roadrule.functions import values as V
+from roadrule.operators import dependencies as D
 from roadrule.operators import journey as J
 from roadrule.operators import misspellings as M
 from roadrule.operators import routing as RT
@@ -267,3 +268,16 @@ def mistyped_identifiers(spark: SparkSession, base: str) -> DataFrame:
         seen.append(pairs.select(own, F.col(kind).alias("value"), F.col(other).alias("other"), "lines"))
         known.append(scored.where(valid(kind)).select(own, F.col(kind).alias("known_value"), F.col(other).alias("other")))
     return M.misspellings(seen[0].union(seen[1]), known[0].union(known[1]))
+
+
+# Share of lines that may break a dependency before it is no longer reported.
+BROKEN_SHARE = 0.01
+
+
+def field_dependencies(spark: SparkSession, base: str) -> DataFrame:
+    """Which identifying fields of a journey line determine others, and the share of lines that break this."""
+    whole = J.split_lines(_lines(spark, base, "journey_lines"), keep=[]).where(F.col("n_fields") == J.WIDTH)
+    names = ["journey_id", *J.POSITIONS[15:]]
+    values = {n: J.raw_text(J.POSITIONS.index(n)) for n in names}
+    values["journey_date"] = F.regexp_replace(values["journey_date"], r"\r\z", "")
+    return D.field_dependencies(whole.select(*[v.alias(n) for n, v in values.items()]), names, BROKEN_SHARE)

@@ -22,6 +22,11 @@ FROM feed_files m
 FULL OUTER JOIN (SELECT file_id, count(DISTINCT line_no) AS loaded_lines, count(DISTINCT loaded_at) AS loads
                  FROM {_BOTH} GROUP BY file_id) l ON m.file_id = l.file_id"""
 
+MISSING_FILES = f"""
+SELECT file_id, file_name, feed, provider, arrived_at, arrived_at + INTERVAL 24 HOUR AS deadline FROM feed_files f
+WHERE NOT EXISTS (SELECT 1 FROM {_BOTH} l WHERE l.file_id = f.file_id
+                  AND l.loaded_at BETWEEN f.arrived_at AND f.arrived_at + INTERVAL 24 HOUR)"""
+
 REDELIVERED_FILES = f"""
 SELECT file_id, feed, count(DISTINCT loaded_at) AS loads, min(loaded_at) AS first_loaded_at,
   max(loaded_at) AS last_loaded_at, CAST(sum(n - 1) AS BIGINT) AS repeated_rows
@@ -212,6 +217,7 @@ SQL = {
     "rule_versions": RULE_VERSIONS,
     "journey_gaps": JOURNEY_GAPS,
     "manifest_reconciliation": MANIFEST_RECONCILIATION,
+    "stream_missing_files": MISSING_FILES,
     "redelivered_files": REDELIVERED_FILES,
     "duplicate_journey_points": DUPLICATE_POINTS,
     "late_journey_lines": LATE_LINES,

@@ -35,11 +35,16 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return _read(spark, path, LINES_SCHEMA, fmt)
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """``read_lines`` for work that keeps cores busy: a scan of few tasks is dealt out over all slots."""
-    lines, slots = read_lines(spark, path), spark.sparkContext.defaultParallelism
+def spread(table: DataFrame) -> DataFrame:
+    """A scan of few tasks dealt out over all slots, for work that keeps cores busy; larger scans stay as they are."""
+    slots = table.sparkSession.sparkContext.defaultParallelism
     # Only a plain scan is looked at, so counting its tasks runs no job.
-    return lines if lines.rdd.getNumPartitions() >= slots else lines.repartition(slots)
+    return table if table.rdd.getNumPartitions() >= slots else table.repartition(slots)
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """``read_lines`` for work that keeps cores busy."""
+    return spread(read_lines(spark, path))
 
 
 def read_feed_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

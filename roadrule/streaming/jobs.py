@@ -15,6 +15,7 @@ from roadrule.plans.ingest import stored_rules
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
 from roadrule.session import work_dir
 from roadrule.sources import tables as T
+from roadrule.streaming import arrivals
 from roadrule.streaming import audit as A
 from roadrule.streaming import journeys as SJ
 
@@ -63,3 +64,21 @@ def stream_audit_score_files(spark: SparkSession, base: str) -> DataFrame:
     lines = SJ.feed_stream(spark, feed_glob(base, "score_lines"))
     A.start_audit_stream(lines, layout).awaitTermination()
     return A.read_audit(spark, layout)
+
+
+# Later than any deadline.
+END_OF_FEEDS = "9000-01-01 00:00:00"
+
+
+def stream_missing_files(spark: SparkSession, base: str) -> DataFrame:
+    """Announced files of which no line was loaded within a day, over the streamed manifest and feeds.
+
+    The stream first runs until it has caught up, then once more with the
+    feeds declared complete, which releases the alerts still waiting.
+    """
+    layout = arrivals.AlertLayout(work_dir(spark, "missing_files"))
+    feeds = [feed_glob(base, "journey_lines"), feed_glob(base, "score_lines")]
+    for complete_to in (None, END_OF_FEEDS):
+        arrivals.mark_time(spark, layout, complete_to)
+        arrivals.start_missing_file_alerts(spark, feed_glob(base, "feed_files"), feeds, layout).awaitTermination()
+    return arrivals.read_alerts(spark, layout)
