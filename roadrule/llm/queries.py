@@ -30,6 +30,14 @@ URL_RULES = [
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 ]
+# Names by which advertising, gambling, medicine, adult and link-farm hosts call themselves, and pages without text.
+BLOCKED_HOSTS = [
+    "ads.*", "ads-*", "*-ads.*", "adserver*", "*casino*", "*poker*", "bets.*", "bets-*", "*-bets.*", "*gambling*",
+    "pills.*", "pills-*", "*-pills.*", "*viagra*", "adult.*", "adult-*", "*-adult.*", "*porn*", "spam.*", "spam-*",
+    "*-spam.*", "*link-farm*",
+]
+BLOCKED_PATHS = ["*/wp-login", "*/wp-admin/", "*/cart/", "*/checkout/", "*/cgi-bin/"]
+URL_PATTERNS = [Rule("block", host, "") for host in BLOCKED_HOSTS] + [Rule("block", "", path) for path in BLOCKED_PATHS]
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
@@ -82,8 +90,8 @@ def count_word_pieces(spark: SparkSession, base: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, base: str) -> DataFrame:
-    """The rule that allows or blocks the URL of every page."""
-    return filter_urls(spark.read.parquet(f"{base}/pages.parquet"), URL_RULES)
+    """The rule, or else the general pattern, that allows or blocks the URL of every page."""
+    return filter_urls(spark.read.parquet(f"{base}/pages.parquet"), URL_RULES, patterns=URL_PATTERNS)
 
 
 def pseudonymise_documents(spark: SparkSession, base: str) -> DataFrame:

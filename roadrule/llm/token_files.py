@@ -155,3 +155,37 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .join(starts, ["shard", "segment"])
         .select("id", (F.col("segment_start") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")
     )
+
+
+def read_tokens(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """Chosen tokens of ``write_token_files``: the ids at ``id, place`` of ``wanted``.
+
+    ``place`` counts a document's tokens from 0.  Returns ``id, place, token``
+    once for each distinct pair; a place outside its document gives no row,
+    and an id that several documents share gives one row for each of them.
+    Only the segments with chosen tokens are decoded, and of those only the
+    codes of these tokens.
+    """
+    files = spark.read.parquet(path)
+    # The documents' ids and lengths are read without the codes.
+    listed = files.select("shard", "segment", F.posexplode(F.arrays_zip("ids", "lengths")).alias("nth", "doc"))
+    listed = listed.select("shard", "segment", "nth", F.col("doc.ids").alias("id"), F.col("doc.lengths").alias("length"))
+    inside = F.col("place").between(0, F.col("length") - 1)
+    # Distinct places never outnumber the tokens of their segment.
+    chosen = wanted.select("id", "place").distinct().join(listed, "id").where(inside)
+    chosen = chosen.groupBy("shard", "segment").agg(
+        F.collect_list("nth").alias("nths"), F.collect_list("place").alias("places")
+    )
+    rows = files.join(chosen, ["shard", "segment"]).select("ids", "lengths", "levels", "nths", "places")
+    schema = _schema(listed, "id", "place long, token long")
+    arrow = to_arrow_schema(schema)
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                begins = np.cumsum([0, *row["lengths"]]).tolist()
+                found = [id_at(row["levels"], begins[n] + place) for n, place in zip(row["nths"], row["places"])]
+                columns = [[row["ids"][n] for n in row["nths"]], row["places"], found]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return rows.mapInArrow(tokens, schema)

@@ -53,13 +53,12 @@ class Automaton:
             firsts.append(len(steps))
             # The URL is read as ".host/path": a rule's host follows a dot, after any subdomains.
             steps.append(("", "host"))
-            in_host = True
-            for c in "." + rule.host + rule.path:
-                in_host = in_host and c != PATH
-                if c == ANY:
-                    steps[-1] = (steps[-1][0], "host" if in_host else "all")
-                else:
-                    steps.append((c, ""))
+            for part, reach in (("." + rule.host, "host"), (rule.path, "all")):
+                for c in part:
+                    if c == ANY:
+                        steps[-1] = (steps[-1][0], reach)
+                    else:
+                        steps.append((c, ""))
             lasts.append(len(steps) - 1)
         self.words = len(steps) // 64 + 1
         self.starts = self._mask(firsts)
@@ -117,27 +116,32 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """The rule that decides each URL, and its verdict.
+def filter_urls(
+    pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", patterns: list[Rule] | None = None
+) -> DataFrame:
+    """The rule or pattern that decides each URL, and its verdict.
 
-    Returns ``id_col, host, path, rule, verdict``, one row per row of
+    Returns ``id_col, host, path, rule, verdict, pattern``, one row per row of
     ``pages``.  Of all fitting rules the longest wins, of equally long ones the
-    first given.  A URL that no rule fits, an empty or null one included, is
-    allowed and has a null rule.  Other columns are ignored.
+    first given.  Where no rule fits, ``rule`` is null and the general
+    ``patterns`` decide in the same way.  A URL that nothing fits, an empty or
+    null one included, is allowed.  Other columns are ignored.
     """
-    # A stable sort by falling length puts the winner first.
-    ranked = sorted(rules, key=lambda r: -len(r.name))
+    # Stable sorts by falling length put the winner first.
+    ranked = [r for group in (rules, patterns or []) for r in sorted(group, key=lambda r: -len(r.name))]
 
-    @F.pandas_udf("rule string, verdict string")
+    @F.pandas_udf("rule string, verdict string, pattern string")
     def decide(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         automaton = Automaton(ranked)
-        names = np.array([*(r.name for r in ranked), None], object)
+        given = [r.name for r in ranked]
+        names = np.array([*given[: len(rules)], *[None] * (len(given) - len(rules) + 1)], object)
+        general = np.array([*[None] * len(rules), *given[len(rules) :], None], object)
         verdicts = np.array([*(r.verdict for r in ranked), "allow"], object)
         for hosts, paths in batches:
             fits = automaton.matches(["." + h + p for h, p in zip(hosts, paths)])
             # The last column stands for no rule and always fits.
             first = np.column_stack([fits, np.ones(len(fits), bool)]).argmax(axis=1)
-            yield pd.DataFrame({"rule": names[first], "verdict": verdicts[first]})
+            yield pd.DataFrame({"rule": names[first], "verdict": verdicts[first], "pattern": general[first]})
 
     host, path = url_parts(F.col(url_col))
     parts = pages.select(id_col, host.alias("host"), path.alias("path"))

@@ -8,7 +8,14 @@ from llm import brute
 from roadrule.llm import token_files
 from roadrule.llm.encoding import Encoder, read_tokenizer
 from roadrule.llm.packing import fill_sequences, pack_documents
-from roadrule.llm.token_files import decode_levels, encode_levels, id_at, read_token_files, write_token_files
+from roadrule.llm.token_files import (
+    decode_levels,
+    encode_levels,
+    id_at,
+    read_token_files,
+    read_tokens,
+    write_token_files,
+)
 from roadrule.llm.word_pieces import WORD_START, PieceCounter, count_pieces, read_pieces
 
 TEXTS = [
@@ -58,6 +65,24 @@ def test_token_files_hold_all_documents_in_order(spark, documents, scratch, monk
     assert read_token_files(spark, f"{scratch}/none").collect() == []
 
 
+def test_chosen_tokens_are_read_alone(spark, documents, scratch, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 3000)
+    source = read_tokenizer("byte_bpe_50k.json")
+    rows = [(i % 20, text) for i, text in enumerate(TEXTS * 3)]
+    write_token_files(documents(rows), f"{scratch}/ids", source)
+    whole = Tokenizer.from_str(source)
+    encoded = [(doc, brute.token_ids(whole, text, 2)) for doc, text in rows]
+    rng = random.Random(2)
+    wanted = [(rng.randrange(22), rng.choice([-1, 0, 1, 5, 30, 700, 8999, 9001, None])) for _ in range(300)]
+    want = sorted(
+        (doc, place, ids[place])
+        for doc, place in set(wanted) if place is not None
+        for other, ids in encoded if other == doc and 0 <= place < len(ids)
+    )
+    found = read_tokens(spark, f"{scratch}/ids", spark.createDataFrame(wanted, "id long, place long"))
+    assert sorted(tuple(r) for r in found.collect()) == want
+
+
 def test_sequences_are_filled_exactly_where_lengths_allow():
     # 6+4, 5+3+2 and 4+4+1+1 fill sequences of ten.
     counts = np.bincount([6, 4, 5, 3, 2, 4, 4, 1, 1], minlength=11)
