@@ -175,14 +175,12 @@ def start_rule_failure_counts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        catalog = R.rules_frame(spark, rules).select("rule_position", "error_description", "severity")
-        out = catalog.join(batch, "rule_position", "left").select(
-            "rule_position",
-            "error_description",
-            "severity",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["failed_rows", "failed_in_clean", "failed_in_quarantine"]],
-        )
+        catalog = R.rules_frame(batch.sparkSession, rules).select("rule_position", "error_description", "severity")
+        # A join may skip partitions without rules, but the state is only saved where all counts are read.
+        both = catalog.unionByName(batch, allowMissingColumns=True).groupBy("rule_position")
+        names = [F.max(c).alias(c) for c in ["error_description", "severity"]]
+        totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["failed_rows", "failed_in_clean", "failed_in_quarantine"]]
+        out = both.agg(*names, *totals).where(F.col("severity").isNotNull())
         out.write.mode("overwrite").parquet(target)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -72,3 +72,21 @@ def test_streamed_audit_and_monitors_match_batch_after_restart(spark, scratch):
         .collect()
     )
     assert got == want
+
+
+def test_streamed_failure_counts_with_few_rules_over_many_partitions(spark, scratch):
+    lines = T.read_lines(spark, T.table_path(BASE, "journey_lines"))
+    rules, as_of = I.stored_rules(spark, BASE), RT.as_of_literal(JOURNEY_AS_OF)
+    lines.write.parquet(f"{scratch}/landing/part=1")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for feeds of some size
+        SJ.start_rule_failure_counts(
+            SJ.feed_stream(spark, f"{scratch}/landing/*"), rules, as_of, f"{scratch}/counts", f"{scratch}/counts_ck"
+        ).awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    got = sorted(spark.read.parquet(f"{scratch}/counts").collect())
+    assert got == sorted(I.failure_counts(lines, rules, as_of).collect())
