@@ -1,7 +1,9 @@
 """Writes of the clean and quarantine tables: round trips, reruns and partition rewrites."""
 
 import os
+import threading
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -9,6 +11,7 @@ from roadrule.operators import routing as RT
 from roadrule.plans import ingest as I
 from roadrule.plans import rule_admin as RA
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
+from roadrule.sources import sinks
 from roadrule.sources import tables as T
 
 BASE = data_dir("sf0.001")
@@ -186,3 +189,19 @@ def test_text_feed_reader_keeps_lines_whole(spark, scratch):
     rows = T.read_text_lines(spark, f"{scratch}/text").collect()
     assert sorted(r.line for r in rows) == ["", '"x,y",z', "a,b,,"]
     assert len({r.file_id for r in rows}) == 1
+
+
+def test_many_partitions_are_emptied_at_once(spark, scratch, monkeypatch):
+    table = f"{scratch}/table"
+    rows = spark.range(8).selectExpr("id", "concat('day ', id % 4) AS day")
+    sinks.write_partitioned(rows, table, "day")
+    write, both = DataFrameWriter.parquet, threading.Barrier(3, timeout=60)
+
+    def parquet(self, path, *args, **kwargs):
+        if "day=" in path:
+            both.wait()  # breaks where one write waits for another
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    sinks.replace_partitions(rows.limit(0), table, "id bigint, day string", "day", ["day 0", "day 1", "day 2"])
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [3, 7]
