@@ -2,8 +2,10 @@
 
 import random
 
+from conftest import data_dir
 from roadrule.operators import rules as R
 from roadrule.operators import routing as RT
+from roadrule.plans import ingest
 from roadrule.plans import rule_admin as RA
 from roadrule.plans.journey_checks import JOURNEY_AS_OF
 from test_repair import GOOD, feed
@@ -49,3 +51,10 @@ def test_over_two_thousand_rules_score_lines(spark):
         fields = {"fileName": r["_parts"][23], "Project Identifier": r["_parts"][15]}
         failed = [x for x in rules if len(fields[x.field_one]) > int(x.value_one)]
         assert r.score == len(failed) and r.rules_failed == "".join(f"{x.error_description}; " for x in failed)
+
+
+def test_failure_patterns_match_each_point_time_once(spark):
+    rules = [r for r in ingest.stored_rules(spark, data_dir("sf0.001")) if r.severe]
+    lines = ingest.journey_lines(spark, data_dir("sf0.001"))
+    plan = RA.failure_patterns(lines, rules, RT.as_of_literal(JOURNEY_AS_OF))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("regexp_extract(") == 2
