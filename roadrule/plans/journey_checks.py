@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadrule.functions import checks as C
 from roadrule.functions import values as V
 from roadrule.operators import journey as J
-from roadrule.operators.routing import as_of_literal
+from roadrule.operators.routing import as_of_literal, barrier
 from roadrule.sources import tables as T
 
 # The audit instant of the journey feed data set.
@@ -69,10 +69,10 @@ def check_timestamp_range(spark: SparkSession, base: str, as_of: str = JOURNEY_A
     """Point timestamps unreadable or outside (2013-01-01, as_of)."""
     cut: Column = as_of_literal(as_of)
     lines = _journey_lines(spark, base).select(*J.KEYS, J.line_field("date_time").alias("value"))
-    # Match the text once, then do the calendar arithmetic on the parts.
+    # Match the text once, then do the calendar arithmetic on the parts, then compare.
     parts = lines.select("*", V.lenient_parts("value").alias("_parts"))
     secs = parts.select(*J.KEYS, "value", V.seconds_from_parts(F.col("_parts")).alias("_seconds"))
-    return secs.where(~C.seconds_in_window(F.col("_seconds"), cut)).select(*J.KEYS, "value")
+    return barrier(secs).where(~C.seconds_in_window(F.col("_seconds"), cut)).select(*J.KEYS, "value")
 
 
 def check_vin(spark: SparkSession, base: str) -> DataFrame:

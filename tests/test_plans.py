@@ -73,6 +73,14 @@ def test_scoring_splits_each_line_once(spark):
     assert optimized.count("split(line") == 1
 
 
+def test_timestamp_check_matches_each_point_time_once(spark):
+    from roadrule.plans import journey_checks
+
+    plan = journey_checks.check_timestamp_range(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    # Once to see whether it is readable and once to split it, both in one expression.
+    assert plan.toString().count("regexp_extract(") == 2
+
+
 def test_building_score_records_starts_no_job(spark):
     from roadrule.plans import score_audit
 
