@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from conftest import data_dir
+from roadrule.operators import dependencies
 from roadrule.operators.dependencies import field_dependencies
 from roadrule.plans import feed_health
 
@@ -46,6 +47,27 @@ def test_all_smallest_sets_are_found(spark, max_error):
     assert any(len(s) == 2 for s, _, _ in got)
 
 
+def test_a_first_guess_saves_tests_of_all_rows(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        trip, car = rng.randrange(500), rng.randrange(40)
+        rows.append((f"{trip}", f"{trip // 3}", f"{car}", f"{(trip + car) % 90}", f"{i % 700}", "?" if i % 150 == 0 else f"{trip % 50}"))
+    fields, tested = list("abcdef"), []
+    errors = dependencies._errors
+
+    def counting(counted, tests, one_in):
+        tested[-1] += len(tests) if one_in == 1 else 0
+        return errors(counted, tests, one_in)
+
+    monkeypatch.setattr(dependencies, "_errors", counting)
+    for above in (10**9, 0):
+        monkeypatch.setattr(dependencies, "GUESS_ABOVE", above)
+        tested.append(0)
+        assert listed(field_dependencies(spark.createDataFrame(rows, fields), fields, 0.01)) == brute(rows, fields, 0.01)
+    assert tested[1] < tested[0]
+
+
 def test_values_that_join_alike_null_and_no_rows(spark):
     rows = [("1", "11", "p"), ("11", "1", "q"), (None, "11", "q")]
     df = spark.createDataFrame(rows, "a string, b string, c string")
