@@ -38,7 +38,8 @@ def check_fields(split: DataFrame, keep: list[str], rules: list[R.Rule], outcome
     """
     carry = [*keep, J.PARTS, "n_fields"]
     fields = split.select(*carry, J.malformed().alias("_malformed"), *R.field_columns(rules))
-    parsed = fields.select(*fields.columns, *R.parsed_columns(rules))
+    # Spark compiles what follows a generator as a method of its own; the JVM leaves overlong methods interpreted.
+    parsed = barrier(fields.select(*fields.columns, *R.parsed_columns(rules)))
     parsed = parsed.select(*parsed.columns, *R.derived_columns(rules))
     return parsed.select(*carry, "_malformed", *[ok.alias(name) for name, ok in outcomes.items()])
 
