@@ -43,10 +43,20 @@ def scored_feed(spark: SparkSession, base: str, as_of: str = JOURNEY_AS_OF, with
 # ---------------------------------------------------------------------------
 
 
-def score_and_store(lines: DataFrame, rules: list[R.Rule], as_of: str | Column) -> DataFrame:
-    """Every line scored once, kept in the shared folder for all the tables fed from it."""
+def score_and_store(
+    lines: DataFrame, rules: list[R.Rule], as_of: str | Column, dates: list[str | None] | None = None
+) -> DataFrame:
+    """Every line scored once, kept in the shared folder for all the tables fed from it.
+
+    With ``dates``, only lines whose journey date is one of them; None stands for an empty or no date.
+    """
     as_of_col = RT.as_of_literal(as_of) if isinstance(as_of, str) else as_of
-    return stored(RT.score_journeys(lines, rules, as_of_col), "scored")
+    split = J.split_lines(lines)
+    if dates is not None:
+        # Above the barrier, so that the date is read from the split line.
+        split = RT.barrier(split).withColumn("_date", F.nullif(J.journey_date(), F.lit("")))
+        split = split.where(sinks.in_partitions("_date", dates)).drop("_date")
+    return stored(RT.score_fields(split, rules, as_of_col, J.KEYS), "scored")
 
 
 def write_tables(
@@ -310,8 +320,7 @@ def reingest_dates(
     of those dates in both tables.  Every other date keeps its files, and a
     second run leaves the same tables.
     """
-    dated = lines.withColumn("_date", F.nullif(J.line_raw(J.JOURNEY_DATE_POS), F.lit("")))
-    scored = score_and_store(dated.where(sinks.in_partitions("_date", dates)), rules, as_of)
+    scored = score_and_store(lines, rules, as_of, dates)
     sinks.replace_partitions(RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA, "journey_date", dates)
     sinks.replace_partitions(RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA, "journey_date", dates)
     return RT.routing(scored)
