@@ -5,7 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from llm import brute
-from roadrule.llm import token_files
+from roadrule.llm import encoding, token_files
 from roadrule.llm.encoding import Encoder, read_tokenizer
 from roadrule.llm.packing import fill_sequences, pack_documents
 from roadrule.llm.token_files import (
@@ -40,6 +40,29 @@ def test_pieces_of_text_encode_like_the_whole():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text[:40]
 
 
+def test_texts_encoded_together_get_the_ids_of_each_whole_text(monkeypatch):
+    monkeypatch.setattr(encoding, "GROUP_CHARACTERS", 500)
+    rng = random.Random(7)
+    # Made-up fragments: letters that normalisation changes or joins, and every kind of boundary.
+    parts = [*"aBéÉßİŉЖйſžΣ²中.,'1-_=[~", "e\u0301", "\u0338", "'s", "'LL", " ", "  ", "\n", "\n\n", "\r\n", "\u2003", "the", "ing"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3000)]
+    texts += [f"x{letter}y {letter}" for letter in encoding.LETTERS] + TEXTS[1:]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        source = read_tokenizer(name)
+        whole, together = Tokenizer.from_str(source), Encoder(source).encode_all(texts)
+        for text, found in zip(texts, together, strict=True):
+            assert np.frombuffer(found, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:40]
+
+
+def test_plain_words_skip_the_splitting_of_text(monkeypatch):
+    split = []
+    encoder = Encoder(read_tokenizer("byte_bpe_50k.json"))
+    plain = encoder._plain
+    monkeypatch.setattr(encoder, "_plain", lambda text: split.append(text) or plain(text))
+    list(encoder.encode_all(["Some words, naïve ones.\nAnd more words, other ones."]))
+    assert sorted(split) == ["\n", ",", "."]
+
+
 def test_codes_give_every_id_back():
     rng = random.Random(4)
     for n in (0, 1, 511, 512, 513, 3000):
