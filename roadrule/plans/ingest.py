@@ -9,7 +9,9 @@ tables and the routing rows see the same verdicts from one scan.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +53,15 @@ def score_and_store(
     With ``dates``, only lines whose journey date is one of them; None stands for an empty or no date.
     """
     as_of_col = RT.as_of_literal(as_of) if isinstance(as_of, str) else as_of
-    split = J.split_lines(lines)
+    split = J.split_lines(lines, keep=[*J.KEYS, "line"])
     if dates is not None:
         # Above the barrier, so that the date is read from the split line.
         split = RT.barrier(split).withColumn("_date", F.nullif(J.journey_date(), F.lit("")))
         split = split.where(sinks.in_partitions("_date", dates)).drop("_date")
-    return stored(RT.score_fields(split, rules, as_of_col, J.KEYS), "scored")
+    scored = RT.score_fields(split, rules, as_of_col, [*J.KEYS, "line"]).drop(J.PARTS, "n_fields")
+    # A line is written and split again in less time than its fields are written and read as an array.
+    scored = stored(scored, "scored")
+    return J.split_lines(scored, keep=[c for c in scored.columns if c != "line"])
 
 
 def write_tables(
@@ -70,11 +75,17 @@ def write_tables(
         (RT.clean_rows(scored), clean_target, RT.CLEAN_SCHEMA),
         (RT.quarantine_rows(scored), quarantine_target, RT.QUARANTINE_SCHEMA),
     ]
-    for i, (rows, target, schema) in enumerate(tables):
-        if log and not replace:
+    if log and not replace:
+        for i, (rows, target, schema) in enumerate(tables):
             append_once(rows, target, schema, "journey_date", f"{log}/table-{i}")
-        else:
-            sinks.write_partitioned(rows, target, "journey_date", "overwrite" if replace else "append", dynamic=not replace)
+        return
+
+    def write(rows: DataFrame, target: str, _: str) -> None:
+        sinks.write_partitioned(rows, target, "journey_date", "overwrite" if replace else "append", dynamic=not replace)
+
+    # At once, so that the many small files of one table keep no core from working on the other.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(inheritable_thread_target(scored.sparkSession)(lambda table: write(*table)), tables))
 
 
 def ingest(
@@ -141,6 +152,10 @@ def run_text_ingest_job(
     tables = {RT.CLEAN: clean_table, RT.QUARANTINE: quarantine_table}
     before = {name: stored(rows(table).select("_file").distinct(), "files") for name, table in tables.items()}
     write_tables(scored, clean_table, quarantine_table)
+    with T.listing_in_few_tasks(spark):
+        # Spark keeps the list of files, so that reading the rows does not list the folders again.
+        for table in tables.values():
+            rows(table).inputFiles()
     added = {name: rows(table).join(before[name], "_file", "left_anti") for name, table in tables.items()}
     added[RT.CLEAN] = added[RT.CLEAN].withColumn("score", F.lit(0))
     clean, quarantine = (

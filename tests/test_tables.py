@@ -180,6 +180,35 @@ def test_reingest_clears_a_date_that_moves_table(spark, scratch):
     assert c == ["2024-03-03"] and q == ["2024-02-03"]
 
 
+def test_folders_of_text_files_are_listed_in_few_tasks(spark, scratch):
+    sc = spark.sparkContext
+    few = 4 * sc.defaultParallelism
+    files = max(few, 32) + 20
+    for i in range(files):
+        os.makedirs(f"{scratch}/text/file_id={i}")
+        with open(f"{scratch}/text/file_id={i}/feed.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"line {i}\n")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    sc.setJobGroup("listing", "listing only")
+    lines = T.read_text_lines(spark, f"{scratch}/text")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= few
+    assert spark.conf.get(setting) == before
+    assert {(r.file_id, r.line) for r in lines.collect()} == {(i, f"line {i}") for i in range(files)}
+
+
+def test_scored_lines_are_stored_as_text(spark):
+    rules, as_of = I.stored_rules(spark, BASE), RT.as_of_literal(JOURNEY_AS_OF)
+    scored = I.score_and_store(_lines(spark), rules, as_of)
+    held = spark.read.parquet(*scored.inputFiles())
+    assert "line" in held.columns and not [f for f in held.schema if f.dataType.typeName() == "array"]
+    expected = RT.score_journeys(_lines(spark), rules, as_of).select(*scored.columns)
+    assert expected.exceptAll(scored).isEmpty() and scored.exceptAll(expected).isEmpty()
+
+
 def test_text_feed_reader_keeps_lines_whole(spark, scratch):
     import os
 
